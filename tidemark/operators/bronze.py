@@ -152,7 +152,7 @@ def approx_distinct_keys_daily(
     approx = changes.groupBy("topic", "day").agg(F.approx_count_distinct(key, rsd).alias("_approx"))
     small = approx.where(F.col("_approx") < exact_below).select("topic", "day")
     exact = (
-        changes.join(F.broadcast(small), ["topic", "day"], "left_semi")
+        changes.join(small, ["topic", "day"], "left_semi")
         .groupBy("topic", "day")
         .agg(F.count_distinct(key).alias("_exact"))
     )
