@@ -139,37 +139,3 @@ def audit_tables(spark: SparkSession, folder: str, names: list[str]) -> DataFram
         out = out.unionByName(p)
     return out
 
-
-def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether lake table ``name`` exists in ``folder`` (exact name)."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        read_table(spark, folder, name).schema
-    except AnalysisException:
-        return False
-    return True
-
-
-def audit_tables(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """One row per requested table: whether it exists and its row count (copies included).
-
-    Each present table contributes one count aggregate, which Parquet answers
-    from file footers; absent tables get a NULL count.
-    """
-    parts = []
-    for name in names:
-        if table_exists(spark, folder, name):
-            parts.append(
-                read_table(spark, folder, name).agg(
-                    F.lit(name).alias("table_name"), F.lit(True).alias("present"), F.count(F.lit(1)).alias("rows")
-                )
-            )
-        else:
-            parts.append(
-                spark.createDataFrame([(name, False, None)], "table_name string, present boolean, rows bigint")
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
