@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import monitor
 from tidemark.operators.routing import route_topics, topic_names
-from tidemark.sources.lake import materialize, read_table, run_folder, table_exists, write_table
+from tidemark.sources.lake import materialize, read_table, run_folder, shared_root, table_exists, write_table
 
 # The first poll of the recorded period: the ten minutes from 2026-06-22 00:00 UTC.
 FIRST_POLL_START = dt.datetime(2026, 6, 22, tzinfo=dt.UTC)
@@ -47,6 +47,11 @@ def replay_resumable(
     whose result already exists in ``store`` is skipped, so calling this again
     with the same ``store`` after a failure resumes at the first missing chunk.
     """
+    # The labelled polls feed every chunk and several steps of each replay; they
+    # are checkpointed once to the shared checkpoint folder instead of being
+    # re-derived from the raw polls each time.
+    shared_root(spark)
+    polls = polls.checkpoint(eager=True)
     slot_chunk = F.floor(F.col("slot") / F.lit(polls_per_chunk))
     chunks = [r[0] for r in polls.select(slot_chunk.alias("c")).distinct().orderBy("c").collect()]
     current = state
