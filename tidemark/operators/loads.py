@@ -123,3 +123,48 @@ def freshness(log: DataFrame, as_of: dt.datetime) -> DataFrame:
         ((F.lit(as_of_micros) - F.unix_micros("last_success")) / F.lit(3600 * 1_000_000)).alias("hours_since"),
         F.coalesce("failed_days", F.lit(0)).cast("bigint").alias("failed_days"),
     )
+
+
+def select_control_rows(
+    control: DataFrame,
+    system: str,
+    load_group: str,
+    project: str,
+    tables: list[str] | None = None,
+    job_type: str = "data_load",
+) -> DataFrame:
+    """Active control entries of one source system, load group and project that have a script.
+
+    ``control`` has ``src_sys_cd``, ``load_group``, ``project``,
+    ``table_name``, ``is_active`` (``Y`` when active) and ``script_path``;
+    ``optimize`` jobs also need ``optimize_flag`` and ``vacuum_flag`` set to
+    ``Y``.  ``tables`` optionally limits the entries to listed table names.
+    """
+    keep = (
+        (F.col("src_sys_cd") == system)
+        & (F.col("load_group") == load_group)
+        & (F.col("project") == project)
+        & (F.col("is_active") == "Y")
+        & F.col("script_path").isNotNull()
+        & (F.trim(F.col("script_path")) != "")
+    )
+    if tables is not None:
+        keep = keep & F.col("table_name").isin(tables)
+    if job_type == "optimize":
+        keep = keep & (F.col("optimize_flag") == "Y") & (F.col("vacuum_flag") == "Y")
+    return control.where(F.coalesce(keep, F.lit(False)))
+
+
+def load_summary(results: DataFrame) -> DataFrame:
+    """Totals of a load run's per-table results: tables, succeeded, failed and the failed tables.
+
+    ``results`` has ``table_name`` and ``status`` (``success`` or anything
+    else for a failure); one aggregate row comes back.
+    """
+    ok = F.col("status") == "success"
+    return results.agg(
+        F.count(F.lit(1)).alias("tables"),
+        F.count_if(ok).alias("succeeded"),
+        F.count_if(~ok | F.col("status").isNull()).alias("failed"),
+        F.array_sort(F.collect_set(F.when(~ok | F.col("status").isNull(), F.col("table_name")))).alias("failed_tables"),
+    )
