@@ -19,8 +19,8 @@ from tidemark.sources.lake import materialize, read_table, run_folder, shared_ro
 
 # The first poll of the recorded period: the ten minutes from 2026-06-22 00:00 UTC.
 FIRST_POLL_START = dt.datetime(2026, 6, 22, tzinfo=dt.UTC)
-# Polls per chunk of a resumable replay: one day of ten-minute polls.
-POLLS_PER_CHUNK = 144
+# Poll slots per chunk of a resumable replay: three days of ten-minute polls.
+POLLS_PER_CHUNK = 432
 
 
 def _polls(spark: SparkSession, folder: str) -> DataFrame:
