@@ -62,3 +62,78 @@ def test_batch_apply_equals_sequential_replay(spark, request, which):
     got = rows_of(cdc_jobs.apply_accounts_by_batch(spark, folder), cols)
     want = rows_of(spark.createDataFrame([tuple(r[c] for c in cols) for r in expected.values()], cdc.ACCOUNTS_SCHEMA), cols)
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_late_arrivals_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(cdc_jobs.late_arrivals(spark, folder), folder, sql.LATE_ARRIVAL_REPORT)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_distinct_keys_within_bounds(spark, request, which):
+    from tests.oracle import duck
+
+    folder = request.getfixturevalue(which)
+    _, rows = duck(folder, sql.EXACT_DISTINCT_KEYS_DAILY)
+    exact = {(t, d): n for t, d, n in rows}
+    got = {(r["topic"], r["day"]): r["approx_keys"] for r in cdc_jobs.distinct_keys_daily(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        if n < 100:
+            assert got[k] == n
+        else:
+            assert abs(got[k] - n) <= 0.05 * n
+
+
+def _latest_event(base_rows, decoded_rows):
+    """Apply decoded changes in Python with the last event per id winning, batches ignored."""
+    first = {}
+    for r in decoded_rows:
+        first.setdefault((r["topic"], r["partition"], r["offset"]), r)
+    table = {r["id"]: r for r in base_rows}
+    last = {}
+    for r in first.values():
+        if r["id"] is None:
+            continue
+        order = (r["ts"], r["partition"], r["offset"])
+        if r["id"] not in last or order > last[r["id"]][0]:
+            last[r["id"]] = (order, r)
+    for i, (_, r) in last.items():
+        if r["op"] == "d":
+            table.pop(i, None)
+        else:
+            table[i] = r
+    return table
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_event_order_apply_equals_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    log = read_table(spark, folder, "change_records").where(F.col("topic") == cdc_jobs.ACCOUNTS_TOPIC)
+    base = read_table(spark, folder, "accounts")
+    expected = _latest_event(base.collect(), cdc.decode_changes(log).collect())
+    cols = cdc.ACCOUNTS_SCHEMA.fieldNames()
+    want = rows_of(spark.createDataFrame([tuple(r[c] for c in cols) for r in expected.values()], cdc.ACCOUNTS_SCHEMA), cols)
+    assert rows_of(cdc_jobs.apply_accounts_by_event_order(spark, folder), cols) == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_apply_diff_equals_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    cols = cdc.ACCOUNTS_SCHEMA.fieldNames()
+    before = {r["id"]: r for r in read_table(spark, folder, "accounts").collect()}
+    after = {r["id"]: r for r in cdc_jobs.apply_accounts_by_batch(spark, folder).collect()}
+    counts = {}
+    for i in before.keys() | after.keys():
+        if i not in before:
+            kind, org = "inserted", after[i]["org_id"]
+        elif i not in after:
+            kind, org = "deleted", before[i]["org_id"]
+        elif any(before[i][c] != after[i][c] for c in cols):
+            kind, org = "updated", after[i]["org_id"]
+        else:
+            continue
+        counts[(org, kind)] = counts.get((org, kind), 0) + 1
+    got = {(r["org_id"], r["change_kind"]): r["rows"] for r in cdc_jobs.apply_diff(spark, folder).collect()}
+    assert got == counts

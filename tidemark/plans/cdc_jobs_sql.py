@@ -85,3 +85,21 @@ SELECT topic, CAST(rank AS INTEGER) AS rank, id, changes FROM r WHERE rank <= 10
 """
 
 COMPACT_BRONZE = 'SELECT key, value, topic, partition, "offset", timestamp, batch_id FROM change_records'
+
+LATE_ARRIVAL_REPORT = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM change_records),
+w AS (
+  SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM m
+)
+SELECT topic, partition, "offset", timestamp,
+       CAST(floor((epoch_us(prior_max) - epoch_us(timestamp)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM w WHERE epoch_us(prior_max) - epoch_us(timestamp) > 3600000000
+"""
+
+# Exact distinct ids per topic and UTC day, the figure the approximate count estimates.
+EXACT_DISTINCT_KEYS_DAILY = f"""
+WITH i AS ({_PARSED.replace('SELECT topic, partition, "offset", batch_id, op,', 'SELECT topic, partition, "offset", batch_id, op, CAST(timestamp AS DATE) AS day,')})
+SELECT topic, day, count(DISTINCT id) AS exact_keys FROM i WHERE id IS NOT NULL GROUP BY ALL
+"""
