@@ -137,3 +137,24 @@ def test_apply_diff_equals_python(spark, request, which):
         counts[(org, kind)] = counts.get((org, kind), 0) + 1
     got = {(r["org_id"], r["change_kind"]): r["rows"] for r in cdc_jobs.apply_diff(spark, folder).collect()}
     assert got == counts
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_routed_apply_equals_sequential_replay(spark, request, which):
+    folder = request.getfixturevalue(which)
+    routes = {r["topic"]: r["target_table"] for r in cdc_jobs.routed_topic_targets(spark, folder).collect()}
+    log = read_table(spark, folder, "change_records")
+    decoded = cdc.decode_changes(log).collect()
+    base = read_table(spark, folder, "accounts").collect()
+    cols = cdc.ACCOUNTS_SCHEMA.fieldNames()
+    want = []
+    for target in set(routes.values()):
+        rows = [r for r in decoded if routes.get(r["topic"]) == target]
+        start = base if target == cdc_jobs.ACCOUNTS_TARGET else []
+        want += [(target, *[r[c] for c in cols]) for r in _replay_batches(start, rows).values()]
+    got = rows_of(cdc_jobs.apply_routed_targets(spark, folder), ["target_table", *cols])
+    expected = rows_of(
+        spark.createDataFrame(want, f"target_table string, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in cdc.ACCOUNTS_SCHEMA.fields)}"),
+        ["target_table", *cols],
+    )
+    assert got == expected
