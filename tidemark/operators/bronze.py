@@ -21,6 +21,7 @@ from tidemark.functions.decode import (
     utc_date,
 )
 from tidemark.operators.cdc import ACCOUNTS_SCHEMA, MESSAGE_ID, envelope_schema, unwrap_envelope
+from tidemark.sources.lake import broadcast_if_small
 
 # Offsets per block when walking a broker partition in offset order.
 OFFSET_BLOCK = 1 << 16
@@ -234,7 +235,7 @@ def quarantine(bronze: DataFrame, routed_topics: DataFrame, key: str = "id", sch
     env = F.from_json("value", envelope_schema(schema.fieldNames()))
     op = env["op"]
     payload = F.when(op == "d", env["before"]).otherwise(env["after"])
-    routed = F.broadcast(routed_topics.select("topic", F.lit(True).alias("_routed")))
+    routed = broadcast_if_small(routed_topics.select("topic", F.lit(True).alias("_routed")))
     rows = bronze.where(F.col("value").isNotNull()).join(routed, "topic", "left")
     reason = (
         F.when(op.isNull(), F.lit("unparseable"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.topics import parse_topic, topic_part
+from tidemark.sources.lake import broadcast_if_small
 
 UNKNOWN_TARGET = "unknown"
 
@@ -44,7 +45,8 @@ def route_topics(topics: DataFrame, routes: DataFrame, keep_unknown: bool = True
     """Label topics with their target table, or ``unknown`` when no route applies.
 
     The routes are configuration-sized, so they are broadcast to the topic
-    side; with ``keep_unknown=False`` unrouted topics are dropped instead.
+    side after a row count confirms it; with ``keep_unknown=False`` unrouted
+    topics are dropped instead.
     """
     eff = effective_routes(routes)
     keyed = topics.select(
@@ -53,7 +55,7 @@ def route_topics(topics: DataFrame, routes: DataFrame, keep_unknown: bool = True
         topic_part("topic", 3).alias("_table"),
     )
     joined = keyed.join(
-        F.broadcast(eff),
+        broadcast_if_small(eff),
         (F.col("_schema") == eff["schema_name"]) & (F.col("_table") == eff["table_name"]),
         "left" if keep_unknown else "inner",
     )
