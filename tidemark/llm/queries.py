@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, packing, simhash, substrings, toxicity
+from tidemark.llm import decontamination, embeddings, language, licenses, packing, paragraphs, simhash, substrings, toxicity, webpages
 from tidemark.sources.lake import read_table
 
 
@@ -58,3 +58,31 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a digest of what is left."""
     return substrings.repeat_report(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding; the vector of smallest id in a group is kept."""
+    found = embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page, and its length in characters."""
+    return webpages.extract_pages(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a word model that one fold in seven didn't teach."""
+    scored = language.text_probabilities(read_table(spark, folder, "documents"), fold(F.col("doc_id"), 7) != 2)
+    held_out = F.coalesce(fold(F.col("doc_id"), 7) == 2, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs that occur again exactly or nearly, and where they occur first."""
+    return paragraphs.repeated_paragraphs(read_table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in the documents, with their licence family."""
+    return licenses.license_notices(read_table(spark, folder, "documents"))
