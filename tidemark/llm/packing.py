@@ -31,14 +31,15 @@ from tidemark.llm.storage import stored
 #: A sequence layout: how many sequences have it, and (length, repeats) of its pieces in order.
 Layout = tuple[int, list[tuple[int, int]]]
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
-WORDS_KEPT = 400_000
+#: Words whose ids a process remembers, and texts whose new words are encoded together.
+WORDS_KEPT, TEXTS_AT_ONCE = 1_000_000, 500
 
 
 class WordTokenizer:
     """Token ids of whole texts, each distinct word being encoded once.
 
-    This needs a vocabulary whose pre-tokenizer drops white space, so that no
-    token spans two words.  At most ``WORDS_KEPT`` words are remembered.
+    This needs a lower-case vocabulary whose pre-tokenizer drops white space, so
+    that no token spans two words.  At most ``WORDS_KEPT`` words are remembered.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
@@ -47,20 +48,19 @@ class WordTokenizer:
         self.end = np.array([end_id], "<u4").tobytes()
         self.known: dict[bytes, bytes] = {}
 
-    def ids(self, text: bytes | None) -> bytes:
-        """The text's ids and the end id as little-endian 32-bit integers."""
-        words = (text or b"").split()
-        found = list(map(self.known.get, words))
-        if None in found:
-            new = list({w for w, ids in zip(words, found) if ids is None})
-            if len(self.known) + len(new) > WORDS_KEPT:
-                self.known = {}
-                new = list(set(words))
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
-            found = list(map(self.known.__getitem__, words))
-        found.append(self.end)
-        return b"".join(found)
+    def ids(self, texts: list[bytes | None]) -> Iterator[bytes]:
+        """Each text's ids and the end id as little-endian 32-bit integers."""
+        # The vocabulary is lower case, but special tokens are recognized as they are written.
+        split = [(text if b"<|" in text else text.lower()).split() for text in (t or b"" for t in texts)]
+        new = {word for words in split for word in words if word not in self.known}
+        if len(self.known) + len(new) > WORDS_KEPT:
+            self.known = {}
+            new = {word for words in split for word in words}
+        words = list(new)
+        coded = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        self.known.update((word, np.array(c.ids, "<u4").tobytes()) for word, c in zip(words, coded))
+        for words in split:
+            yield b"".join(map(self.known.__getitem__, words)) + self.end
 
 
 _TOKENIZERS: dict[tuple[str, int], WordTokenizer] = {}
@@ -84,8 +84,9 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -
         seen = np.zeros(capacity + 1, np.int64).tolist()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                doc_id, ids = doc_id.as_py(), tokenizer.ids(text.as_py())
+            parts = (batch.slice(at, TEXTS_AT_ONCE) for at in range(0, len(batch), TEXTS_AT_ONCE))
+            coded = (ids for part in parts for ids in tokenizer.ids(part.column(1).to_pylist()))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), coded):
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     length = len(part) // 4
@@ -98,8 +99,20 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(cut, PIECES)
 
 
-def _complements(left: np.ndarray, gap: int) -> Iterator[list[int]]:
-    """Sets of one, two and three available lengths whose sum is ``gap``."""
+def _pair_sums(left: np.ndarray) -> np.ndarray:
+    """For each number whether it is the sum of two available lengths."""
+    have = np.flatnonzero(left)
+    sums = np.zeros(len(left), bool)
+    for one in have.tolist():
+        sums[one + have[: np.searchsorted(have, len(left) - one)]] = True
+    return sums
+
+
+def _complements(left: np.ndarray, sums: np.ndarray, gap: int) -> Iterator[list[int]]:
+    """Sets of one, two and three available lengths whose sum is ``gap``.
+
+    ``sums`` are the pair sums of these lengths and perhaps of some used up since.
+    """
     have = np.flatnonzero(left)
 
     def pairs(total: int) -> Iterator[list[int]]:
@@ -110,7 +123,8 @@ def _complements(left: np.ndarray, gap: int) -> Iterator[list[int]]:
     if left[gap]:
         yield [gap]
     yield from pairs(gap)
-    for third in have[: np.searchsorted(have, gap)][::-1].tolist():
+    thirds = have[: np.searchsorted(have, gap)][::-1]
+    for third in thirds[sums[gap - thirds]].tolist():
         for pair in pairs(gap - third):
             yield [*pair, third]
 
@@ -123,8 +137,10 @@ def plan_layouts(counts: dict[int, int], capacity: int) -> list[Layout]:
     layouts: list[Layout] = [(int(left[capacity]), [(capacity, 1)])] if left[capacity] else []
     left[capacity] = 0
     for length in range(capacity - 1, 0, -1):
+        if length % 32 == 0 or length == capacity - 1:
+            sums = _pair_sums(left)
         while left[length]:
-            for parts in _complements(left, capacity - length):
+            for parts in _complements(left, sums, capacity - length):
                 uses = {part: [length, *parts].count(part) for part in {length, *parts}}
                 copies = min(int(left[part]) // n for part, n in uses.items())
                 if copies:
