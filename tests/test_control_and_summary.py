@@ -15,23 +15,24 @@ def test_select_control_rows(spark):
     # Made-up control entries for the test.
     control = spark.createDataFrame(
         [
-            ("ibs", "6", "p", "t1", "Y", "/s/t1", "Y", "Y"),
-            ("ibs", "6", "p", "t2", "N", "/s/t2", "Y", "Y"),
-            ("ibs", "6", "p", "t3", "Y", None, "Y", "Y"),
-            ("ibs", "6", "p", "t4", "Y", "  ", "Y", "Y"),
-            ("ibs", "7", "p", "t5", "Y", "/s/t5", "Y", "Y"),
-            ("ibs", "6", "p", "t6", "Y", "/s/t6", "N", "Y"),
-            ("xyz", "6", "p", "t7", "Y", "/s/t7", "Y", "Y"),
-            ("ibs", "6", "p", "t8", None, "/s/t8", "Y", "Y"),
+            ("retail", "2", "p", "t1", "Y", "/s/t1", "true", "TRUE"),
+            ("retail", "2", "p", "t2", "N", "/s/t2", "true", "TRUE"),
+            ("retail", "2", "p", "t3", "Y", None, "true", "TRUE"),
+            ("retail", "2", "p", "t4", "Y", "  ", "true", "TRUE"),
+            ("retail", "3", "p", "t5", "Y", "/s/t5", "true", "TRUE"),
+            ("retail", "2", "p", "t6", "Y", "/s/t6", "false", "true"),
+            ("cards", "2", "p", "t7", "Y", "/s/t7", "true", "TRUE"),
+            ("retail", "2", "p", "t8", None, "/s/t8", "true", "TRUE"),
+            ("retail", "2", "p", "t9", "Y", "null", "true", "TRUE"),
         ],
         CONTROL,
     )
     def names(df):
         return sorted(r["table_name"] for r in df.collect())
 
-    assert names(loads.select_control_rows(control, "ibs", "6", "p")) == ["t1", "t6"]
-    assert names(loads.select_control_rows(control, "ibs", "6", "p", tables=["t6"])) == ["t6"]
-    assert names(loads.select_control_rows(control, "ibs", "6", "p", job_type="optimize")) == ["t1"]
+    assert names(loads.select_control_rows(control, "retail", "2", "p")) == ["t1", "t6"]
+    assert names(loads.select_control_rows(control, "retail", "2", "p", tables=["t6"])) == ["t6"]
+    assert names(loads.select_control_rows(control, "retail", "2", "p", job_type="optimize")) == ["t1"]
 
 
 def test_load_summary(spark):

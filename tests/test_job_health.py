@@ -55,3 +55,29 @@ def test_percentiles_within_one_percent_of_exact_rank(spark, sf001):
             exact = math.ceil(q * n)
             window = durations[max(0, exact - 1 - tol): exact + tol]
             assert value in window
+
+
+def test_report_keeps_outer_spaces_and_empty_text(spark, tmp_path, monkeypatch):
+    # Made-up alert rows for the test.
+    alerts = spark.createDataFrame(
+        [("job", "w", "1", " nightly load ", "", None)], "entity_type string, workspace_id string, job_id string, job_name string, tags string, result_state string"
+    )
+    monkeypatch.setattr(job_health, "health_alerts", lambda *_: alerts)
+    monkeypatch.setattr(job_health.jobs, "alerts_as_text", lambda df: df)
+    row = job_health.alert_report(spark, str(tmp_path)).first()
+    assert (row["job_name"], row["tags"], row["result_state"]) == (" nightly load ", "", None)
+
+
+def test_one_notice_goes_out_for_each_workspace(spark, sf001, tmp_path):
+    folder = str(tmp_path)
+
+    def send(workspace: str, subject: str, body: str) -> None:
+        with open(f"{folder}/{workspace}", "a") as out:
+            out.write(body + "\n")
+
+    alerts = job_health.health_alerts(spark, sf001, send).collect()
+    assert alerts
+    for workspace in {r["workspace_id"] for r in alerts}:
+        reasons = [line.split(" | ")[0] for line in (tmp_path / workspace).read_text().splitlines() if " | " in line]
+        assert reasons == sorted(reasons)
+        assert len(reasons) == sum(r["workspace_id"] == workspace for r in alerts)

@@ -106,3 +106,14 @@ def test_load_snapshots_copies_every_row_and_isolates_failures(spark, sf001, tmp
         copied = spark.read.parquet(f"{out}/s__{name}")
         source = spark.read.parquet(f"{sf001}/{name}.parquet")
         assert copied.exceptAll(source).count() == 0 and source.exceptAll(copied).count() == 0
+
+
+def test_chunks_of_a_very_wide_key_range_hold_every_row(spark):
+    from tidemark.operators import snapshot
+
+    keys = [0, 1, 2**59 - 1, 2**59, 2**60 - 1, 2**60]
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint")
+    rows = snapshot.chunk_ranges(df, "k", 2).orderBy("chunk").collect()
+    assert sum(r["rows"] for r in rows) == len(keys)
+    for r in rows:
+        assert r["rows"] == sum(r["lower"] <= k <= r["upper"] for k in keys)

@@ -66,7 +66,10 @@ def decode_timestamp(col: Column | str) -> Column:
     seconds, 12-13 digits epoch milliseconds, 15-17 digits epoch microseconds.
     Anything else (negative numbers, other lengths, junk) is NULL.
     """
-    s = strip_quotes(col)
+    return _unquoted_timestamp(strip_quotes(col))
+
+
+def _unquoted_timestamp(s: Column) -> Column:
     digits = s.rlike(r"^\d+$")
     n = F.length(s)
     as_long = s.try_cast(T.LongType())
@@ -89,7 +92,7 @@ def decode_date(col: Column | str) -> Column:
     s = strip_quotes(col)
     days = s.rlike(r"^\d{4,5}$")
     return F.when(days, F.date_from_unix_date(s.try_cast(T.IntegerType()))).otherwise(
-        utc_date(decode_timestamp(s))
+        utc_date(_unquoted_timestamp(s))
     )
 
 

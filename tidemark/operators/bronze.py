@@ -21,7 +21,6 @@ from tidemark.functions.decode import (
     utc_date,
 )
 from tidemark.operators.cdc import ACCOUNTS_SCHEMA, MESSAGE_ID, envelope_schema, unwrap_envelope
-from tidemark.sources.lake import broadcast_if_small
 
 # Offsets per block when walking a broker partition in offset order.
 OFFSET_BLOCK = 1 << 16
@@ -135,30 +134,20 @@ def key_change_topk(
 
 
 def approx_distinct_keys_daily(
-    bronze: DataFrame,
-    key: str = "id",
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-    schema: T.StructType = ACCOUNTS_SCHEMA,
+    bronze: DataFrame, key: str = "id", log_size: int = 14, schema: T.StructType = ACCOUNTS_SCHEMA
 ) -> DataFrame:
-    """Approximate distinct keys per topic and UTC day.
+    """Approximate distinct keys per topic and UTC day, in one pass over the log.
 
-    Large groups use HyperLogLog++ (``approx_count_distinct``); groups whose
-    estimate is under ``exact_below`` are recounted exactly over their own rows
-    only, so small counts are exact and big ones stay cheap.
+    A theta sketch of ``2 ** log_size`` entries counts smaller groups exactly and
+    larger ones to within about one percent.
     """
     changes = unwrap_envelope(bronze, schema).select(
         "topic", utc_date("ts").alias("day"), decode_integral(F.col("payload")[key]).alias(key)
-    ).where(F.col(key).isNotNull())
-    approx = changes.groupBy("topic", "day").agg(F.approx_count_distinct(key, rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < exact_below).select("topic", "day")
-    exact = (
-        changes.join(small, ["topic", "day"], "left_semi")
-        .groupBy("topic", "day")
-        .agg(F.count_distinct(key).alias("_exact"))
     )
-    return approx.join(exact, ["topic", "day"], "left").select(
-        "topic", "day", F.coalesce("_exact", "_approx").cast("double").alias("approx_keys")
+    sketch = F.theta_sketch_agg(key, log_size)
+    return (
+        changes.where(F.col(key).isNotNull()).groupBy("topic", "day").agg(F.theta_sketch_estimate(sketch).alias("approx_keys"))
+        .select("topic", "day", F.col("approx_keys").cast("double"))
     )
 
 
@@ -235,7 +224,7 @@ def quarantine(bronze: DataFrame, routed_topics: DataFrame, key: str = "id", sch
     env = F.from_json("value", envelope_schema(schema.fieldNames()))
     op = env["op"]
     payload = F.when(op == "d", env["before"]).otherwise(env["after"])
-    routed = broadcast_if_small(routed_topics.select("topic", F.lit(True).alias("_routed")))
+    routed = routed_topics.select("topic", F.lit(True).alias("_routed"))
     rows = bronze.where(F.col("value").isNotNull()).join(routed, "topic", "left")
     reason = (
         F.when(op.isNull(), F.lit("unparseable"))

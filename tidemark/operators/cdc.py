@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.decode import decode_columns, decode_integral
-from tidemark.sources.lake import broadcast_if_small
 
 ACCOUNTS_SCHEMA = T.StructType(
     [
@@ -257,7 +256,7 @@ def apply_routed(
     """
     keys = keys or ["id"]
     group = ["target_table", *keys]
-    routed = bronze.join(broadcast_if_small(routed_topics.select("topic", "target_table")), "topic", "inner")
+    routed = bronze.join(routed_topics.select("topic", "target_table"), "topic", "inner")
     changes = keyed_changes(routed, keys, schema, carry=["target_table"]).where(null_key_filter(keys))
     changes = first_landing(changes, group)
     decided = decide_per_key(changes, group, deletes_win=True)

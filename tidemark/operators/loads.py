@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.decode import utc_date
 
 # Status texts that mark a finished load; compared exactly (no trimming or case folding).
-COMPLETE_STATUSES = ["success", "Optimization Process Completed"]
+MAINTENANCE_DONE = "Optimization Process Completed"
+COMPLETE_STATUSES = ["success", MAINTENANCE_DONE]
 FAILED_STATUS = "failed"
 
 _GROUP = ["project", "load_type", "table_name"]
@@ -76,31 +77,34 @@ def pending_tables(log: DataFrame, project: str, load_type: str, day: dt.date) -
     return known.join(complete, "table_name", "left_anti")
 
 
-def launch_plan(log: DataFrame, day: dt.date) -> DataFrame:
-    """One launch row per known (project, load_type, table) not complete on ``day``.
+def launch_plan(control: DataFrame, log: DataFrame, day: dt.date, check_completed: bool = True) -> DataFrame:
+    """One row for each load and maintenance run to start on ``day``.
 
-    Known entries are every (project, load_type, table_name) the log has seen;
-    an entry is complete when any of its newest rows of ``day`` carries a
-    complete status.  ``launch_order`` numbers the loads of one project and
-    load type by table name, so a launcher can start them in a stable order
-    (the window is partitioned by project and load type, both small groups of
-    table names).
+    Candidates are the active control entries of both job types.  With
+    ``check_completed``, those whose newest log row of the day is complete are
+    left out: maintenance needs its own final status, a data load may also end
+    with ``success``.  Of log rows that tie as newest one complete row is enough.
+    All maintenance runs share one script, so theirs is NULL.
     """
-    keys = ["project", "load_type", "table_name"]
-    known = log.select(*keys).distinct()
-    today = log.where(utc_date("run_stat_ts") == F.lit(day))
-    done = (
-        today.groupBy(*keys)
-        .agg(F.max_by(is_complete(F.col("status")), F.struct("run_stat_ts", is_complete(F.col("status")))).alias("done"))
-        .where("done")
-        .select(*keys)
+    entry = ["src_sys_cd", "load_group", "project"]
+    script = F.replace("script_path", F.lit("notebook://"), F.lit(""))
+    loads = active_entries(control, "data_load").select(*entry, F.lit("data_load").alias("job_type"), "table_name", script.alias("script"))
+    upkeep = active_entries(control, "optimize").select(
+        *entry, F.lit("optimize").alias("job_type"), "table_name", F.lit(None).cast("string").alias("script")
     )
-    order = Window.partitionBy("project", "load_type").orderBy("table_name")
-    return (
-        known.join(done, keys, "left_anti")
-        .withColumn("launch_order", F.row_number().over(order))
-        .withColumn("day", F.lit(day))
+    candidates = loads.unionByName(upkeep).distinct()
+    if not check_completed:
+        return candidates
+    complete = F.coalesce(
+        (F.col("status") == MAINTENANCE_DONE) | ((F.col("load_type") == "data_load") & (F.col("status") == "success")), F.lit(False)
+    )
+    done = (
+        log.where(utc_date("run_stat_ts") == F.lit(day))
+        .groupBy("project", F.col("load_type").alias("job_type"), "table_name")
+        .agg(F.max(F.struct("run_stat_ts", complete.alias("done"))).alias("newest"))
+        .where("newest.done")
     )
+    return candidates.join(done, ["project", "job_type", "table_name"], "left_anti").select(*entry, "job_type", "table_name", "script")
 
 
 def freshness(log: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -125,6 +129,19 @@ def freshness(log: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
+def active_entries(control: DataFrame, job_type: str = "data_load") -> DataFrame:
+    """Control entries that are active and have a script.
+
+    ``control`` has ``is_active`` (``Y`` when active) and ``script_path``, where
+    the text ``null`` also means none.  ``optimize`` jobs also need
+    ``optimize_flag`` and ``vacuum_flag`` to be true, in any case.
+    """
+    keep = (F.col("is_active") == "Y") & ~F.trim("script_path").isin("", "null")
+    if job_type == "optimize":
+        keep = keep & (F.lower("optimize_flag") == "true") & (F.lower("vacuum_flag") == "true")
+    return control.where(F.coalesce(keep, F.lit(False)))
+
+
 def select_control_rows(
     control: DataFrame,
     system: str,
@@ -133,26 +150,11 @@ def select_control_rows(
     tables: list[str] | None = None,
     job_type: str = "data_load",
 ) -> DataFrame:
-    """Active control entries of one source system, load group and project that have a script.
-
-    ``control`` has ``src_sys_cd``, ``load_group``, ``project``,
-    ``table_name``, ``is_active`` (``Y`` when active) and ``script_path``;
-    ``optimize`` jobs also need ``optimize_flag`` and ``vacuum_flag`` set to
-    ``Y``.  ``tables`` optionally limits the entries to listed table names.
-    """
-    keep = (
-        (F.col("src_sys_cd") == system)
-        & (F.col("load_group") == load_group)
-        & (F.col("project") == project)
-        & (F.col("is_active") == "Y")
-        & F.col("script_path").isNotNull()
-        & (F.trim(F.col("script_path")) != "")
-    )
+    """The active entries of one source system, load group and project, optionally of listed tables only."""
+    keep = (F.col("src_sys_cd") == system) & (F.col("load_group") == load_group) & (F.col("project") == project)
     if tables is not None:
         keep = keep & F.col("table_name").isin(tables)
-    if job_type == "optimize":
-        keep = keep & (F.col("optimize_flag") == "Y") & (F.col("vacuum_flag") == "Y")
-    return control.where(F.coalesce(keep, F.lit(False)))
+    return active_entries(control, job_type).where(keep)
 
 
 def load_summary(results: DataFrame) -> DataFrame:

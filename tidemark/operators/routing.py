@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.topics import parse_topic, topic_part
-from tidemark.sources.lake import broadcast_if_small
 
 UNKNOWN_TARGET = "unknown"
 
@@ -55,7 +54,7 @@ def route_topics(topics: DataFrame, routes: DataFrame, keep_unknown: bool = True
         topic_part("topic", 3).alias("_table"),
     )
     joined = keyed.join(
-        broadcast_if_small(eff),
+        eff,
         (F.col("_schema") == eff["schema_name"]) & (F.col("_table") == eff["table_name"]),
         "left" if keep_unknown else "inner",
     )

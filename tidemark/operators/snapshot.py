@@ -21,10 +21,11 @@ plan is a control loop over table names, not over data.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -180,7 +181,7 @@ def key_bounds(df: DataFrame, table_name: str, column: str) -> DataFrame:
 
 def chunk_bounds(lower: int, upper: int, chunks: int) -> list[tuple[int, int, int]]:
     """Consecutive ``(chunk, first, last)`` key ranges of equal width covering ``[lower, upper]``."""
-    width = math.ceil((upper - lower + 1) / chunks)
+    width = -((lower - upper - 1) // chunks)
     out = []
     for i in range(chunks):
         start = lower + i * width
@@ -213,11 +214,11 @@ def chunk_ranges(df: DataFrame, column: str, chunks: int) -> DataFrame:
         return spark.createDataFrame([], CHUNK_SCHEMA)
     lo, hi = int(b["lo"]), int(b["hi"])
     ranges = chunk_bounds(lo, hi, chunks)
-    width = math.ceil((hi - lo + 1) / chunks)
+    width = ranges[0][2] - lo + 1
     listed = spark.createDataFrame([(c, a, z) for c, a, z in ranges], "chunk int, lower bigint, upper bigint")
     counts = (
         df.where(F.col(column).isNotNull())
-        .groupBy(F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("int").alias("chunk"))
+        .groupBy(F.call_function("div", F.col(column).cast("decimal(20,0)") - F.lit(Decimal(lo)), F.lit(Decimal(width))).cast("int").alias("chunk"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     return listed.join(counts, "chunk", "left").select(
@@ -336,5 +337,5 @@ def load_snapshots(
                         written += 1
             results.append((schema, table, row["strategy"], written, "success", None))
         except Exception as exc:  # one table's failure must not stop the others
-            results.append((schema, table, row["strategy"], written, "failed", str(exc)[:2000]))
+            results.append((schema, table, row["strategy"], written, "failed", str(exc)))
     return spark.createDataFrame(results, LOAD_RESULT)

@@ -240,7 +240,7 @@ def export_tenant(
             summary.append((table.table_name, dest, table.strategy, rows, "success", None))
             versions.append((table.table_name, tenant, version_of(table.table_name) if version_of else None))
         except Exception as exc:  # one table's failure must not stop the others
-            summary.append((table.table_name, dest, table.strategy, None, "failed", str(exc)[:2000]))
+            summary.append((table.table_name, dest, table.strategy, None, "failed", str(exc)))
     exported = spark.createDataFrame(versions, "table_name string, org_id string, version bigint")
     return spark.createDataFrame(summary, SUMMARY_SCHEMA), exported
 

@@ -156,8 +156,9 @@ def compact_raw_log(spark: SparkSession, folder: str) -> DataFrame:
     """Land the raw log partitioned by batch and topic, then rewrite it into fewer files."""
     out = run_folder(spark, "compact")
     landed = f"{out}/bronze"
-    write_table(_bronze(spark, folder).repartition(8), landed, partition_by=["batch_id", "topic"])
-    compacted = compact_table(spark, landed, f"{out}/bronze_compacted", ["batch_id", "topic"])
+    raw = _bronze(spark, folder)
+    write_table(raw, landed, partition_by=["batch_id", "topic"])
+    compacted = compact_table(spark, landed, f"{out}/bronze_compacted", ["batch_id", "topic"], schema=raw.schema)
     return compacted.select(*cdc.BRONZE_COLUMNS)
 
 

@@ -8,6 +8,7 @@ the same answer.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,12 +35,20 @@ def live_entities(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.live_definitions(jh, jobs.JOB).unionByName(jobs.live_definitions(fh, jobs.PIPELINE))
 
 
-def health_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Live jobs and pipelines whose latest run failed or that have gone stale."""
+def health_alerts(spark: SparkSession, folder: str, send: Callable[[str, str, str], None] | None = None) -> DataFrame:
+    """Live jobs and pipelines whose latest run failed or that have gone stale.
+
+    With ``send``, one notice per workspace goes out through
+    ``send(workspace_id, subject, body)``, its lines ordered by reason and name.
+    """
     jh, jr, fh, fu = _tables(spark, folder)
-    return jobs.health_alerts(jh, jr, jobs.JOB, CHECK_TIME).unionByName(
+    alerts = jobs.health_alerts(jh, jr, jobs.JOB, CHECK_TIME).unionByName(
         jobs.health_alerts(fh, fu, jobs.PIPELINE, CHECK_TIME)
     )
+    if send:
+        alerts = materialize(alerts, f"{run_folder(spark, 'alerts')}/alerts")
+        jobs.send_notices(jobs.alert_notices(alerts), send)
+    return alerts
 
 
 def alert_digest(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,13 +67,10 @@ def alert_report(spark: SparkSession, folder: str) -> DataFrame:
     text = jobs.alerts_as_text(health_alerts(spark, folder))
     # An empty alert list gives a header-less empty report.
     has_rows = bool(text.take(1))
-    text.write.mode("overwrite").option("header", has_rows).option("multiLine", True).csv(out)
-    return (
-        spark.read.schema(text.schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .csv(out)
-    )
+    # Outer spaces are part of a name, and quoted empty text isn't a missing value.
+    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": r"\N", "emptyValue": ""}
+    text.write.mode("overwrite").options(header=has_rows, **exact).csv(out)
+    return spark.read.schema(text.schema).options(header=True, multiLine=True, **exact).csv(out)
 
 
 def run_durations(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,8 +110,3 @@ def daily_alert_trend(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.daily_alert_counts(jh, jr, jobs.JOB, TREND_DAYS).unionByName(
         jobs.daily_alert_counts(fh, fu, jobs.PIPELINE, TREND_DAYS)
     )
-
-
-def materialized_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The alert list written once to the shared folder, for the digest, notices and report."""
-    return materialize(health_alerts(spark, folder), f"{run_folder(spark, 'alerts')}/alerts")

@@ -44,5 +44,5 @@ def load_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def control_launch(spark: SparkSession, folder: str) -> DataFrame:
-    """Loads the launcher starts on the report day: every known entry not yet complete."""
-    return loads.launch_plan(_log(spark, folder), REPORT_DAY)
+    """Loads and maintenance runs that the launcher starts on the report day."""
+    return loads.launch_plan(read_table(spark, folder, "load_control"), _log(spark, folder), REPORT_DAY)

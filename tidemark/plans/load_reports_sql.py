@@ -50,17 +50,22 @@ FROM last LEFT JOIN fd USING (project, table_name)
 """
 
 CONTROL_LAUNCH = """
-WITH k AS (SELECT DISTINCT project, load_type, table_name FROM load_log),
-t AS (SELECT * FROM load_log WHERE CAST(run_stat_ts AS DATE) = DATE '2026-06-30'),
-newest AS (
-  SELECT * FROM t WHERE (project, load_type, table_name, run_stat_ts) IN
-    (SELECT project, load_type, table_name, max(run_stat_ts) FROM t GROUP BY ALL)
-), done AS (
-  SELECT DISTINCT project, load_type, table_name FROM newest
-  WHERE status IN ('success', 'Optimization Process Completed')
-), r AS (SELECT * FROM k EXCEPT SELECT * FROM done)
-SELECT project, load_type, table_name,
-       row_number() OVER (PARTITION BY project, load_type ORDER BY table_name) AS launch_order,
-       DATE '2026-06-30' AS day
-FROM r
+WITH entry AS (
+  SELECT * FROM load_control WHERE is_active = 'Y' AND trim(script_path) NOT IN ('', 'null')
+), candidate AS (
+  SELECT DISTINCT src_sys_cd, load_group, project, 'data_load' AS job_type, table_name,
+         replace(script_path, 'notebook://', '') AS script
+  FROM entry
+  UNION ALL
+  SELECT DISTINCT src_sys_cd, load_group, project, 'optimize', table_name, NULL
+  FROM entry WHERE lower(optimize_flag) = 'true' AND lower(vacuum_flag) = 'true'
+), today AS (
+  SELECT *, rank() OVER (PARTITION BY project, load_type, table_name ORDER BY run_stat_ts DESC) AS age
+  FROM load_log WHERE CAST(run_stat_ts AS DATE) = DATE '2026-06-30'
+)
+SELECT * FROM candidate c WHERE NOT EXISTS (
+  SELECT 1 FROM today t
+  WHERE t.age = 1 AND t.project = c.project AND t.load_type = c.job_type AND t.table_name = c.table_name
+    AND (t.status = 'Optimization Process Completed' OR (t.load_type = 'data_load' AND t.status = 'success'))
+)
 """

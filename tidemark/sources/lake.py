@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,21 +79,13 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast-hint ``df`` only when its counted size is within ``max_rows``.
-
-    Used for configuration tables (routes, candidate lists) whose size is not
-    tied to the data volume; a larger one falls back to a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def compact_table(
     spark: SparkSession,
     source_path: str,
     target_path: str,
     partition_by: list[str],
     rows_per_file: int = 1_000_000,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Rewrite a partitioned table into fewer, larger files with the same rows.
 
@@ -100,19 +93,22 @@ def compact_table(
     write has committed, so a failed compaction leaves the source intact.
     Rows are rebalanced by the partition columns, so each table partition is
     written by few tasks (hence few files) while skewed partitions still split.
+    Without a ``schema`` the partition columns get the types their values suggest.
     """
-    df = spark.read.parquet(source_path)
+    df = spark.read.schema(schema).parquet(source_path) if schema else spark.read.parquet(source_path)
     rebalanced = df.hint("rebalance", *partition_by)
     write_table(rebalanced, target_path, partition_by=partition_by, max_records_per_file=rows_per_file)
-    return spark.read.parquet(target_path)
+    return spark.read.schema(df.schema).parquet(target_path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable table exists at ``path``."""
+    """Whether a table exists at ``path``; any other failure to read it is raised."""
     try:
         spark.read.parquet(path)
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
     return True
 
 
