@@ -68,7 +68,7 @@ def alert_report(spark: SparkSession, folder: str) -> DataFrame:
     # An empty alert list gives a header-less empty report.
     has_rows = bool(text.take(1))
     # Outer spaces are part of a name, and quoted empty text isn't a missing value.
-    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": r"\N", "emptyValue": ""}
+    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": r"\N"}
     text.write.mode("overwrite").options(header=has_rows, **exact).csv(out)
     return spark.read.schema(text.schema).options(header=True, multiLine=True, **exact).csv(out)
 
