@@ -95,10 +95,10 @@ class BKTree:
 
 
 def shard_links(members: list[tuple[int, int]], radius: int) -> list[tuple[int, int]]:
-    """Links that join all members of a shard that can reach each other.
+    """Links from each member of a shard to the smallest document id that it can reach there.
 
     ``members`` are (fingerprint, document id) pairs.  A group of m members
-    gives m - 1 links, not one for each pair.
+    gives m - 1 links, not one for each pair, and few passes are left to find the groups.
     """
     tree, parent = BKTree(), list(range(len(members)))
 
@@ -111,7 +111,10 @@ def shard_links(members: list[tuple[int, int]], radius: int) -> list[tuple[int,
         for j in tree.within(value, radius):
             parent[root(j)] = root(i)
         tree.add(value)
-    return [(members[i][1], members[root(i)][1]) for i in range(len(members)) if root(i) != i]
+    least: dict[int, int] = {}
+    for i, (_, doc_id) in enumerate(members):
+        least[root(i)] = min(doc_id, least.get(root(i), doc_id))
+    return [(doc_id, least[root(i)]) for i, (_, doc_id) in enumerate(members) if doc_id != least[root(i)]]
 
 
 def fingerprint_links(prints: DataFrame, distance: int = 2) -> DataFrame:
