@@ -7,8 +7,10 @@ import math
 import pytest
 
 from tests.oracle import assert_same, duck
+from tidemark.operators import jobs
 from tidemark.plans import job_health
 from tidemark.plans import job_health_sql as sql
+from tidemark.sources.lake import read_table
 
 CASES = [
     (job_health.live_entities, sql.LIVE_ENTITIES),
@@ -81,3 +83,11 @@ def test_one_notice_goes_out_for_each_workspace(spark, sf001, tmp_path):
         reasons = [line.split(" | ")[0] for line in (tmp_path / workspace).read_text().splitlines() if " | " in line]
         assert reasons == sorted(reasons)
         assert len(reasons) == sum(r["workspace_id"] == workspace for r in alerts)
+
+
+def test_excluded_ids_never_alert(spark, smallest):
+    history, runs = (read_table(spark, smallest, name) for name in ("job_history", "job_runs"))
+    ids = {r["job_id"] for r in jobs.health_alerts(history, runs, jobs.JOB, job_health.CHECK_TIME).collect()}
+    one = min(ids)
+    rules = jobs.AlertRules(excluded_ids=(one,))
+    assert {r["job_id"] for r in jobs.health_alerts(history, runs, jobs.JOB, job_health.CHECK_TIME, rules).collect()} == ids - {one}

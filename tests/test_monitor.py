@@ -7,11 +7,16 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tidemark.operators import monitor
+from tidemark.operators.routing import route_topics, topic_names
 from tidemark.plans import monitoring
 from tidemark.plans import monitoring_sql as sql
+from tidemark.sources.lake import read_table
+from tidemark.streaming.monitor_stream import monitor_stream
+from tidemark.streaming.sources import stream_table
 
 
 def _secs(t: dt.datetime) -> int:
@@ -89,9 +94,6 @@ def _norm(state: dict) -> dict:
 
 
 def _targets(spark, folder):
-    from tidemark.operators.routing import route_topics, topic_names
-    from tidemark.sources.lake import read_table
-
     polls = read_table(spark, folder, "offset_polls")
     routed = route_topics(topic_names(polls), read_table(spark, folder, "topic_routes"))
     return {r.topic: r.target_table for r in routed.collect()}
@@ -155,3 +157,19 @@ def test_flat_export_round_trips(spark, sf001):
             assert text is None
         else:
             assert json.loads(text) == {k: dict(v) for k, v in dict(r["idle_time_map"]).items()}
+
+
+def test_poll_split_over_micro_batches_is_applied_whole(spark, smallest, tmp_path):
+    polls = read_table(spark, smallest, "offset_polls").withColumn("slot", monitor.poll_slot("recorded_at"))
+    first, second, third = (r["slot"] for r in polls.select("slot").distinct().orderBy("slot").limit(3).collect())
+    polls = polls.where(F.col("slot") <= third)
+    early = (F.col("slot") == first) | ((F.col("slot") == second) & (F.crc32("topic") % 2 == 0))
+    for part in (polls.where(early), polls.where(~early)):
+        part.drop("slot").coalesce(1).write.mode("append").parquet(f"{tmp_path}/offset_polls.parquet")
+    routes, state = read_table(spark, smallest, "topic_routes"), monitoring._state(spark, smallest)
+    query, current = monitor_stream(
+        spark, stream_table(spark, str(tmp_path), "offset_polls", 1), routes, state, f"{tmp_path}/state", f"{tmp_path}/checkpoint"
+    )
+    query.awaitTermination()
+    labelled = monitor.labelled_polls(polls, route_topics(topic_names(polls), routes))
+    assert _as_dict(current()) == _as_dict(monitor.replay(labelled, state))

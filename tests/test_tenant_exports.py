@@ -83,3 +83,21 @@ def test_leak_check_flags_foreign_rows(spark):
     assert (row["expected"], row["exported"], row["foreign"]) == (1, 3, 2)
     with pytest.raises(RuntimeError):
         tenants.assert_no_leaks(check)
+
+
+def test_exports_share_one_ledger(spark, smallest, tmp_path, monkeypatch):
+    ledger = str(tmp_path / "ledger")
+    for version in (1, 1, 2):
+        monkeypatch.setattr(tenant_exports, "_table_version", lambda *_, v=version: v)
+        tenant_exports.tenant_export(spark, smallest, ledger)
+    entries = spark.read.parquet(ledger)
+    assert sorted(r["version"] for r in entries.where("table_name = 'accounts'").collect()) == [1, 2]
+    assert {r["version"] for r in tenants.current_ledger(entries).collect()} == {2}
+
+
+def test_leak_fails_the_export_even_if_another_table_failed(spark, smallest, monkeypatch):
+    tables = [tenants.ExportTable("accounts", "tenant_column"), tenants.ExportTable("change_records", "everything")]
+    monkeypatch.setattr(tenant_exports, "EXPORT_TABLES", tables)
+    monkeypatch.setattr(tenants, "by_tenant_column", lambda df, *_: df)
+    with pytest.raises(RuntimeError, match="export check failed"):
+        tenant_exports.tenant_export(spark, smallest)

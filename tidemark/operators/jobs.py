@@ -54,8 +54,8 @@ class AlertRules:
     when that period ended more than ``stale_after_hours`` before the check.
     Names containing a ``slow_cadence_markers`` entry get ``slow_stale_after_hours``
     instead.  Names containing an ``excluded_name_markers`` entry, and entities
-    whose ``dag`` tag equals one of ``excluded_dags`` (case-sensitive), never
-    alert.  Only periods that ended within ``lookback_days`` count.
+    whose ``dag`` tag equals one of ``excluded_dags`` (case-sensitive) or whose
+    id is in ``excluded_ids``, never alert.  Only periods that ended within ``lookback_days`` count.
     """
 
     lookback_days: int = 90
@@ -64,6 +64,7 @@ class AlertRules:
     slow_cadence_markers: tuple[str, ...] = ("recon", "org_aggregated_data")
     excluded_name_markers: tuple[str, ...] = ("historical",)
     excluded_dags: tuple[str, ...] = ("backfill",)
+    excluded_ids: tuple[str, ...] = ()
 
 
 def _micros(ts: Column | str) -> Column:
@@ -323,7 +324,7 @@ def _classify(latest: DataFrame, kind: EntityKind, as_of: Column, rules: AlertRu
     slow = contains_any(rules.slow_cadence_markers)
     excluded = contains_any(rules.excluded_name_markers) | F.coalesce(
         F.col("tags")["dag"].isin(list(rules.excluded_dags)), F.lit(False)
-    )
+    ) | F.coalesce(F.col("entity_id").isin(list(rules.excluded_ids)), F.lit(False))
     classified = latest.withColumn("alert_reason", reason)
     keep = (
         F.col("alert_reason").isNotNull()

@@ -235,10 +235,12 @@ def export_tenant(
         dest = table.table_name.upper()
         try:
             path = f"{dest_root.rstrip('/')}/{schema}/{dest}"
+            # Read first: a change during the export then shows as a new version next time.
+            version = version_of(table.table_name) if version_of else None
             slice_table(table, read, tenant).write.mode("overwrite").parquet(path)
             rows = spark.read.parquet(path).count()
             summary.append((table.table_name, dest, table.strategy, rows, "success", None))
-            versions.append((table.table_name, tenant, version_of(table.table_name) if version_of else None))
+            versions.append((table.table_name, tenant, version))
         except Exception as exc:  # one table's failure must not stop the others
             summary.append((table.table_name, dest, table.strategy, None, "failed", str(exc)))
     exported = spark.createDataFrame(versions, "table_name string, org_id string, version bigint")

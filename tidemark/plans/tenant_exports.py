@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cdc, tenants
-from tidemark.sources.lake import read_table, run_folder
+from tidemark.sources.lake import materialize, read_table, run_folder, table_exists, write_table
 
 TENANT = "org-00017"
 ACCOUNTS_TOPIC = "lake.core.accounts"
@@ -80,33 +80,28 @@ def clean_account_text(spark: SparkSession, folder: str) -> DataFrame:
     return tenants.strip_control_characters(read_table(spark, folder, "accounts"), TEXT_COLUMNS)
 
 
-def _leak_checks(spark: SparkSession, folder: str, dest: str) -> DataFrame:
+def _leak_checks(spark: SparkSession, folder: str, dest: str, written: set[str]) -> DataFrame:
+    """Leak counts of every ``written`` table that holds tenants' own rows."""
     schema = tenants.tenant_schema(TENANT)
-    accounts = read_table(spark, folder, "accounts")
-    owners = accounts.select(F.col("id").alias("_key"), F.col("org_id").alias("_owner"))
-    acc = tenants.leak_check(
-        spark.read.parquet(f"{dest}/{schema}/ACCOUNTS"),
-        owners,
-        TENANT,
-        "accounts",
-        tenant_export_accounts(spark, folder),
-        lambda df: F.col("id"),
-    )
-    chg = tenants.leak_check(
-        spark.read.parquet(f"{dest}/{schema}/CHANGE_RECORDS"),
-        owners,
-        TENANT,
-        "change_records",
-        tenant_export_changes(spark, folder),
-        lambda df: tenants.change_key(F.col("value")),
-    )
-    return acc.unionByName(chg)
-
-
-def tenant_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the tenant's slice of every configured table, record versions and check for leaks.
-
-    The run fails when a written destination holds another tenant's rows.
+    owners = read_table(spark, folder, "accounts").select(F.col("id").alias("_key"), F.col("org_id").alias("_owner"))
+    owned = {
+        "accounts": (tenant_export_accounts, lambda df: F.col("id")),
+        "change_records": (tenant_export_changes, lambda df: tenants.change_key(F.col("value"))),
+    }
+    checks = spark.createDataFrame([], "table_name string, expected bigint, exported bigint, foreign bigint")
+    for name, (expected, key_of) in owned.items():
+        if name in written:
+            exported = spark.read.parquet(f"{dest}/{schema}/{name.upper()}")
+            checks = checks.unionByName(tenants.leak_check(exported, owners, TENANT, name, expected(spark, folder), key_of))
+    return checks
+
+
+def tenant_export(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Export the tenant's slice of every configured table, check for leaks and record versions.
+
+    The run fails when a written destination holds another tenant's rows; no
+    version is recorded then.  ``ledger`` is the path of the version ledger that
+    exports share; without one the run starts its own.
     """
     dest = run_folder(spark, "tenant_export")
     summary, exported = tenants.export_tenant(
@@ -117,12 +112,15 @@ def tenant_export(spark: SparkSession, folder: str) -> DataFrame:
         dest,
         version_of=lambda name: _table_version(spark, folder, name),
     )
-    empty = spark.createDataFrame([], tenants.LEDGER_SCHEMA)
-    ledger = tenants.ledger_update(empty, exported, dt.datetime.now(dt.UTC).replace(tzinfo=None))
-    ledger.where(F.col("action") != "unchanged").drop("action").write.mode("append").parquet(f"{dest}/_version_ledger")
-    ok = {r["table_name"] for r in summary.where(F.col("status") == "success").select("table_name").collect()}
-    if {"accounts", "change_records"} <= ok:
-        tenants.assert_no_leaks(_leak_checks(spark, folder, dest))
+    written = {r["table_name"] for r in summary.where(F.col("status") == "success").select("table_name").collect()}
+    tenants.assert_no_leaks(_leak_checks(spark, folder, dest, written))
+    ledger = ledger or f"{dest}/_version_ledger"
+    if table_exists(spark, ledger):
+        known = tenants.current_ledger(spark.read.parquet(ledger))
+    else:
+        known = spark.createDataFrame([], tenants.LEDGER_SCHEMA)
+    entries = tenants.ledger_update(known, exported, dt.datetime.now(dt.UTC).replace(tzinfo=None))
+    write_table(entries.where(F.col("action") != "unchanged").drop("action"), ledger, mode="append")
     return summary.select("table_name", "dest_table", "strategy", "rows", "status")
 
 
@@ -130,7 +128,7 @@ def tenant_leak_check(spark: SparkSession, folder: str) -> DataFrame:
     """Write the tenant's accounts and change-log slices, then count expected, exported and foreign rows."""
     dest = run_folder(spark, "tenant_leak_check")
     tenants.export_tenant(spark, EXPORT_TABLES[:2], lambda name: read_table(spark, folder, name), TENANT, dest)
-    check = _leak_checks(spark, folder, dest)
+    check = _leak_checks(spark, folder, dest, {"accounts", "change_records"})
     tenants.assert_no_leaks(check)
     return check
 
@@ -141,7 +139,7 @@ def version_ledger_update(spark: SparkSession, folder: str) -> DataFrame:
     A tenant's version is the newest landing batch whose changes touched its
     accounts.  The previous ledger holds the versions before the last batch;
     merging the current versions inserts tenants first seen in the last batch
-    and updates those it changed.
+    and updates those it changed.  The new ledger is stored.
     """
     decoded = cdc.decode_changes(read_table(spark, folder, "change_records").where(F.col("topic") == ACCOUNTS_TOPIC))
     last = decoded.agg(F.max("batch_id").alias("b")).first()["b"]
@@ -153,4 +151,5 @@ def version_ledger_update(spark: SparkSession, folder: str) -> DataFrame:
         "table_name", "org_id", F.col("previous").alias("version"), F.lit(None).cast("timestamp").alias("recorded_at")
     )
     at = dt.datetime(2026, 7, 1)
-    return tenants.ledger_update(previous, per_tenant.select("table_name", "org_id", "version"), at)
+    ledger = tenants.ledger_update(previous, per_tenant.select("table_name", "org_id", "version"), at)
+    return materialize(ledger, f"{run_folder(spark, 'version_ledger')}/ledger")
