@@ -53,7 +53,11 @@ def band_keys(text: str, size: int) -> np.ndarray:
 
 def paragraph_rows(docs: DataFrame, least_words: int) -> DataFrame:
     """``doc_id, paragraph, key, words`` of each line with ``least_words`` words; ``words`` is lower case and single-spaced."""
-    line: Column = F.trim(F.regexp_replace(F.lower("line"), r"\s+", " "))
+    spaced = F.contains("line", F.lit("  "))
+    for white in "\t\r\f\v":
+        spaced = spaced | F.contains("line", F.lit(white))
+    # Most lines are single-spaced already.
+    line: Column = F.trim(F.lower(F.when(spaced, F.regexp_replace("line", r"\s+", " ")).otherwise(F.col("line"))))
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).select("doc_id", "paragraph", line.alias("words"))
     enough = F.length("words") - F.length(F.replace("words", F.lit(" "))) >= least_words - 1
     return lines.where(enough).select("doc_id", "paragraph", F.xxhash64("words").alias("key"), "words")
@@ -81,8 +85,10 @@ def repeated_paragraphs(docs: DataFrame, shingle: int = 5, threshold: float = 0.
             )
 
     sketches = materialize(distinct.mapInArrow(sketch, "key long, band int, bucket long"), f"{store}/sketches")
-    order = F.struct(F.xxhash64("key", "band").alias("at"), "key")
-    leaders = sketches.groupBy("band", "bucket").agg(F.min(order)["key"].alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Flipping the same random bits in all keys of a band gives every band its own order.
+    flip = F.xxhash64("band")
+    least = sketches.groupBy("band", "bucket").agg(F.min(F.col("key").bitwiseXOR(flip)).alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    leaders = least.select("band", "bucket", F.col("least").bitwiseXOR(flip).alias("leader"))
     pairs = sketches.join(leaders, ["band", "bucket"]).where("key != leader").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
 
     @F.pandas_udf("double")
