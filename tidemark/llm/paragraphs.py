@@ -1,6 +1,7 @@
 """Near-duplicate paragraphs by MinHash banding.
 
-Paragraphs are compared by their word shingles.  A paragraph's MinHash values are
+Paragraphs are compared by their word shingles; in scripts without spaces each
+character counts as a word.  A paragraph's MinHash values are
 cut into bands, and paragraphs that agree on a band collide.  With nine bands of
 three values, 99.8 % of the pairs with a Jaccard similarity of 0.8 collide
 somewhere.  In each band a colliding paragraph is paired with one leader, which
@@ -11,6 +12,7 @@ clusters of which the first stays.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +31,14 @@ FACTORS = _RNG.integers(1, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.u
 OFFSETS = _RNG.integers(0, 2**63, BANDS * ROWS, np.uint64)
 
 
+#: A word, or a character of Thai, Lao, Burmese, Khmer, Japanese or Chinese.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(f"[{_UNSPACED}]|[^ {_UNSPACED}]+")
+
+
 def shingles(text: str, size: int) -> set[int]:
-    """Hashes of the runs of ``size`` words in a paragraph of single-spaced words."""
-    words = text.split(" ")
+    """Hashes of the runs of ``size`` words in a paragraph of single-spaced words, or of all words if there are fewer."""
+    words = text.split(" ") if text.isascii() else WORD.findall(text)
     return {xxhash.xxh3_64_intdigest(" ".join(words[i : i + size])) for i in range(max(1, len(words) - size + 1))}
 
 
@@ -51,16 +58,15 @@ def band_keys(text: str, size: int) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def paragraph_rows(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id, paragraph, key, words`` of each line with ``least_words`` words; ``words`` is lower case and single-spaced."""
+def paragraph_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id, paragraph, key, words`` of each line that has words; ``words`` is lower case and single-spaced."""
     spaced = F.contains("line", F.lit("  "))
     for white in "\t\r\f\v":
         spaced = spaced | F.contains("line", F.lit(white))
     # Most lines are single-spaced already.
     line: Column = F.trim(F.lower(F.when(spaced, F.regexp_replace("line", r"\s+", " ")).otherwise(F.col("line"))))
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).select("doc_id", "paragraph", line.alias("words"))
-    enough = F.length("words") - F.length(F.replace("words", F.lit(" "))) >= least_words - 1
-    return lines.where(enough).select("doc_id", "paragraph", F.xxhash64("words").alias("key"), "words")
+    return lines.where("words != ''").select("doc_id", "paragraph", F.xxhash64("words").alias("key"), "words")
 
 
 def repeated_paragraphs(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -68,11 +74,11 @@ def repeated_paragraphs(docs: DataFrame, shingle: int = 5, threshold: float = 0.
 
     Returns ``doc_id, paragraph, first_doc_id, first_paragraph, kept``: the
     paragraph's number in its document, the first occurrence in its cluster, and
-    whether this is it.  Lines of fewer than ``shingle`` words aren't compared, so
-    NULL and empty texts give no rows.  In repeated rows of one id all copies but
+    whether this is it.  A line of fewer than ``shingle`` words repeats only in exact
+    copies.  NULL and empty texts and blank lines give no rows.  In repeated rows of one id all copies but
     the first paragraph number count as repeats.
     """
-    rows, store = paragraph_rows(docs, shingle), run_folder(docs.sparkSession, "paragraphs")
+    rows, store = paragraph_rows(docs), run_folder(docs.sparkSession, "paragraphs")
     distinct = materialize(rows.groupBy("key").agg(F.first("words").alias("words")), f"{store}/distinct")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
