@@ -4,10 +4,11 @@ Paragraphs are compared by their word shingles; in scripts without spaces each
 character counts as a word.  A paragraph's MinHash values are
 cut into bands, and paragraphs that agree on a band collide.  With nine bands of
 three values, 99.8 % of the pairs with a Jaccard similarity of 0.8 collide
-somewhere.  In each band a colliding paragraph is paired with one leader, which
-differs from band to band, so a crowd of m paragraphs gives at most nine m pairs.
-The pairs are verified by their exact similarity, and linked paragraphs form
-clusters of which the first stays.
+somewhere.  Every colliding pair is verified by its exact similarity, unless other
+links join the two already.  First each paragraph is compared with one leader in
+each band, which joins most crowds of near copies with few comparisons.  Then the
+buckets that still hold several clusters are compared in full, large ones in
+blocks.  Linked paragraphs form clusters of which the first stays.
 """
 
 from __future__ import annotations
@@ -23,9 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.storage import stored
 from tidemark.sources.lake import materialize, run_folder
 
 BANDS, ROWS = 9, 3
+#: Paragraphs of a bucket in one block; a task compares two blocks at once.
+BLOCK = 1000
 _RNG = np.random.default_rng(17)
 FACTORS = _RNG.integers(1, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _RNG.integers(0, 2**63, BANDS * ROWS, np.uint64)
@@ -69,6 +73,48 @@ def paragraph_rows(docs: DataFrame) -> DataFrame:
     return lines.where("words != ''").select("doc_id", "paragraph", F.xxhash64("words").alias("key"), "words")
 
 
+def links_across(members: pa.Table, size: int, threshold: float) -> pa.Table:
+    """Links ``a, b`` that join the clusters of two blocks, or of one block if both are the same.
+
+    ``members`` has ``key, cluster, block, one, two, words``, where ``one`` and
+    ``two`` are the blocks to compare.  Pairs that are joined already are left out.
+    """
+    keys, (cluster, block) = members["key"].to_pylist(), (members[name].to_numpy().copy() for name in ("cluster", "block"))
+    within = members["one"][0] == members["two"][0]
+    own = [shingles(text, size) for text in members["words"].to_pylist()]
+    sizes, links = np.array([len(hashes) for hashes in own]), []
+    for i in range(1, len(own)):
+        # Sets whose sizes differ too much can't be alike enough.
+        alike = np.minimum(sizes[:i], sizes[i]) / np.maximum(sizes[:i], sizes[i]) >= threshold
+        for j in np.flatnonzero(alike & (cluster[:i] != cluster[i]) & ((block[:i] == block[i]) == within)).tolist():
+            both = len(own[i] & own[j])
+            if cluster[i] != cluster[j] and both / (len(own[i]) + len(own[j]) - both) >= threshold:
+                links.append((keys[i], keys[j]))
+                cluster[cluster == cluster[j]] = cluster[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def remaining_links(sketches: DataFrame, leaders: DataFrame, clusters: DataFrame, distinct: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Links ``a, b`` between colliding paragraphs that the comparison with ``leaders`` left in different ``clusters``."""
+    bucket = ["band", "bucket"]
+    members = (
+        sketches.join(leaders.where("n > 2"), bucket).where("key != leader")
+        .join(clusters, "key", "left").select(*bucket, "key", F.coalesce("component", "key").alias("cluster"))
+    )
+    members = stored(members)
+    several = members.groupBy(bucket).agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocks = (
+        members.join(several.where("low != high"), bucket)
+        .select(*bucket, "key", "cluster", F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block"), others.alias("other"))
+        .select(*bucket, "key", "cluster", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    )
+    return (
+        blocks.join(distinct, "key").groupBy(*bucket, "one", "two")
+        .applyInArrow(lambda members: links_across(members, size, threshold), "a long, b long")
+    )
+
+
 def repeated_paragraphs(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """Every paragraph of ``docs`` (``doc_id, text``) that occurs again, exactly or nearly.
 
@@ -94,7 +140,7 @@ def repeated_paragraphs(docs: DataFrame, shingle: int = 5, threshold: float = 0.
     # Flipping the same random bits in all keys of a band gives every band its own order.
     flip = F.xxhash64("band")
     least = sketches.groupBy("band", "bucket").agg(F.min(F.col("key").bitwiseXOR(flip)).alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    leaders = least.select("band", "bucket", F.col("least").bitwiseXOR(flip).alias("leader"))
+    leaders = stored(least.select("band", "bucket", "n", F.col("least").bitwiseXOR(flip).alias("leader")))
     pairs = sketches.join(leaders, ["band", "bucket"]).where("key != leader").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
 
     @F.pandas_udf("double")
@@ -106,7 +152,10 @@ def repeated_paragraphs(docs: DataFrame, shingle: int = 5, threshold: float = 0.
         .join(distinct.select(F.col("key").alias("b"), F.col("words").alias("two")), "b")
         .where(similarity("one", "two") >= threshold).select("a", "b")
     )
-    clusters = connected_components(links).select(F.col("node").alias("key"), "component")
+    led = stored(connected_components(links))
+    more = remaining_links(sketches, leaders, led.select(F.col("node").alias("key"), "component"), distinct, shingle, threshold)
+    joined = led.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more)
+    clusters = connected_components(joined).select(F.col("node").alias("key"), "component")
     placed = rows.select("doc_id", "paragraph", "key").join(clusters, "key", "left").select("doc_id", "paragraph", F.coalesce("component", "key").alias("cluster"))
     placed = materialize(placed, f"{store}/placed")
     first = placed.groupBy("cluster").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
