@@ -4,13 +4,16 @@ A page's text lies in blocks, and a block's tag path is the list of elements fro
 the root down to it.  Blocks that play the same part share a path: all paragraphs
 of the article have one, all menu entries another.  For each path the text length
 and the punctuation per block are added up, smoothed over neighbouring blocks and
-multiplied.  The best path shows where the article is; other paths in the same
-container belong to it if they aren't page furniture.
+multiplied.  The article lies in the smallest element that holds all blocks whose
+path rates high; everything in it belongs to the article but page furniture.  If
+that is the whole page, blocks whose path has a very low mean are left out, except
+headings.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import defaultdict
 from dataclasses import dataclass
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、؟]")
 
 #: Elements whose content isn't text of the page.
@@ -38,11 +41,16 @@ FURNITURE_WORDS = {
     "related", "reply", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 ARTICLE = {"article", "main"}
+#: Paths with the share HIGH of the best path's ratio, in sum and in mean, show where the article is.
+#: Right in the body, a path belongs to it from the share LOW of the best path's mean.
+HIGH, LOW = 0.2, 0.02
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 @dataclass
 class Block:
     path: tuple[str, ...]
+    inside: tuple[int, ...]  # the numbers of the elements that the path names
     text: str
     furniture: bool
 
@@ -50,7 +58,7 @@ class Block:
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, white space made single and references decoded."""
     blocks: list[Block] = []
-    path: list[tuple[str, str, bool]] = []  # element, its name in paths, whether it is furniture
+    path: list[tuple[str, str, int, bool]] = []  # element, its name in paths, its number, whether it is furniture
     words: list[str] = []
     unread, at = "", 0
 
@@ -58,7 +66,7 @@ def text_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if text:
-            blocks.append(Block(tuple(name for _, name, _ in path), text, any(f for *_, f in path)))
+            blocks.append(Block(tuple(name for _, name, *_ in path), tuple(number for *_, number, _ in path), text, any(f for *_, f in path)))
 
     def close(names: set[str]) -> None:
         for i in range(len(path) - 1, -1, -1):
@@ -94,10 +102,10 @@ def text_blocks(page: str) -> list[Block]:
             parent = path[-1][0] if path else ""
             if parent in SELF_CLOSING.get(name, ()) or (parent == "p" and name not in INLINE):
                 path.pop()
-            labels = [next(filter(None, m), "") for m in NAMES.findall(token[3])]
-            parts = {part for label in labels for part in re.split(r"[^a-z]+", label.lower())}
+            labels = [(kind.lower(), next(filter(None, m), "")) for kind, *m in NAMES.findall(token[3])]
+            parts = {part for _, label in labels for part in re.split(r"[^a-z]+", label.lower())}
             own = name in FURNITURE and not (name == "header" and any(e in ARTICLE for e, *_ in path))
-            path.append((name, ".".join([name, *labels]), own or (bool(parts & FURNITURE_WORDS) and name not in ("html", "body"))))
+            path.append((name, ".".join([name, *(label for kind, label in labels if kind != "id")]), token.start(), own or (bool(parts & FURNITURE_WORDS) and name not in ("html", "body"))))
     if not unread:
         words.append(page[at:] if "<" not in page[at:] else page[at:].split("<", 1)[0])
     end_block()
@@ -112,19 +120,27 @@ def main_text(page: str | None) -> str:
         return ""
     size = [0.0 if b.furniture else float(len(b.text)) for b in blocks]
     marks = [0.0 if b.furniture else 1.0 + len(PUNCTUATION.findall(b.text)) for b in blocks]
-    ratio: dict[tuple[str, ...], float] = defaultdict(float)
+    ratios: dict[tuple[str, ...], list[float]] = defaultdict(list)
     for i, block in enumerate(blocks):
         near = range(max(0, i - 1), min(len(blocks), i + 2))
         weight = [2 if j == i else 1 for j in near]
         smooth = [sum(w * v[j] for w, j in zip(weight, near)) / sum(weight) for v in (size, marks)]
         if not block.furniture:
-            ratio[block.path] += smooth[0] * smooth[1] * (10 if any(p.split(".")[0] in ARTICLE for p in block.path) else 1)
-    best = max(ratio, key=lambda path: (ratio[path], path))
-    container = next((best[: i + 1] for i, p in enumerate(best) if p.split(".")[0] in ARTICLE), best[:-1])
-    if container and container[-1].split(".")[0] not in ("html", "body"):
-        return "\n".join(b.text for b in open_blocks if b.path[: len(container)] == container)
-    least = ratio[best] / 50
-    return "\n".join(b.text for b in open_blocks if ratio[b.path] >= least)
+            ratios[block.path].append(smooth[0] * smooth[1] * (10 if any(p.split(".")[0] in ARTICLE for p in block.path) else 1))
+    best = max(ratios, key=lambda path: (sum(ratios[path]), path))
+    depth = next((i + 1 for i, p in enumerate(best) if p.split(".")[0] in ARTICLE), 0)
+    if depth:
+        return "\n".join(b.text for b in open_blocks if b.path[:depth] == best[:depth])
+    total = {path: sum(own) for path, own in ratios.items()}
+    mean = {path: total[path] / len(own) for path, own in ratios.items()}
+    high = {path for path in ratios if total[path] >= HIGH * total[best] and mean[path] >= HIGH * mean[best]}
+    container = os.path.commonprefix([b.inside[:-1] for b in open_blocks if b.path in high])
+    whole_page = all(p.split(".")[0] in ("html", "body") for p in best[: len(container)])
+    return "\n".join(
+        b.text for b in open_blocks
+        if b.inside[: len(container)] == container
+        and (not whole_page or mean[b.path] >= LOW * mean[best] or b.path[-1].split(".")[0] in HEADINGS)
+    )
 
 
 def main_text_column(page: Column) -> Column:
