@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, embeddings, language, licenses, packing, paragraphs, simhash, substrings, toxicity, webpages
+from tidemark.llm import decontamination, embeddings, language, licenses, packing, paragraphs, personal, simhash, substrings, toxicity, webpages
 from tidemark.sources.lake import read_table
 
 
@@ -86,3 +86,10 @@ def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in the documents, with their licence family."""
     return licenses.license_notices(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much of each kind the patterns find, and where all of it stands."""
+    found = personal.find_personal_data(read_table(spark, folder, "documents"))
+    counts = [personal.count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal.listed(F.col("base")), 256).alias("base_sha256"), personal.listed(F.col("spans")).alias("spans"))
