@@ -68,46 +68,6 @@ def test_chunk_bounds_cover_range_once():
         assert covered == list(range(lo, hi + 1))
 
 
-class LakeSource(snapshot.JdbcSource):
-    """A stand-in source database for the test: Parquet tables of a lake folder."""
-
-    def __init__(self, folder: str):
-        super().__init__(url="unused")
-        object.__setattr__(self, "folder", folder)
-
-    def bounds(self, spark, schema, table, column):
-        row = spark.read.parquet(f"{self.folder}/{table}.parquet").agg({column: "min"}).first()
-        hi = spark.read.parquet(f"{self.folder}/{table}.parquet").agg({column: "max"}).first()
-        return row[0], hi[0]
-
-    def read(self, spark, schema, table, split_column, lower, upper, partitions):
-        df = spark.read.parquet(f"{self.folder}/{table}.parquet")
-        if split_column and lower is not None:
-            df = df.where(df[split_column].between(lower, upper))
-        return df.repartition(partitions)
-
-
-def test_load_snapshots_copies_every_row_and_isolates_failures(spark, sf001, tmp_path):
-    plan = spark.createDataFrame(
-        [
-            ("s", "accounts", "id", "ROW_CHUNKED", 4, 3),
-            ("s", "no_such_table", "id", "PARTITIONED", 4, 1),
-            ("s", "change_records", None, "DIRECT", 1, 1),
-            ("s", "topic_routes", "config_order", "PARTITIONED", 2, 1),
-        ],
-        "table_schema string, table_name string, split_column string, strategy string, partitions int, chunks int",
-    )
-    out = str(tmp_path / "lake")
-    results = {r["table_name"]: r for r in snapshot.load_snapshots(spark, plan, LakeSource(sf001), out).collect()}
-    assert results["no_such_table"]["status"] == "failed" and results["no_such_table"]["error"]
-    assert results["accounts"]["chunks_written"] == 3
-    for name in ["accounts", "change_records", "topic_routes"]:
-        assert results[name]["status"] == "success"
-        copied = spark.read.parquet(f"{out}/s__{name}")
-        source = spark.read.parquet(f"{sf001}/{name}.parquet")
-        assert copied.exceptAll(source).count() == 0 and source.exceptAll(copied).count() == 0
-
-
 def test_chunks_of_a_very_wide_key_range_hold_every_row(spark):
     from tidemark.operators import snapshot
 

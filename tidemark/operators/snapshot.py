@@ -1,4 +1,4 @@
-"""Snapshot planning and loading for source databases read over JDBC.
+"""Snapshot planning for source databases.
 
 A source database is described by its catalog: one row per table
 (``table_schema``, ``table_name``, ``table_type``, ``table_rows``,
@@ -14,19 +14,14 @@ the catalog the planner picks, per base table,
 
 Catalogs hold a few rows per table and column, so every step here is one
 aggregate keyed by table; joins between the two catalogs are left to the
-optimizer, which broadcasts a side only when its measured size is small.
-The loader itself runs one Spark read and write per table; the loop over the
-plan is a control loop over table names, not over data.
-"""
+optimizer, which broadcasts a side only when its measured size is small."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -224,118 +219,3 @@ def chunk_ranges(df: DataFrame, column: str, chunks: int) -> DataFrame:
     return listed.join(counts, "chunk", "left").select(
         "chunk", "lower", "upper", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
     )
-
-
-# ---------------------------------------------------------------- loading
-
-
-RangeReader = Callable[[SparkSession, str, str, str | None, int | None, int | None, int], DataFrame]
-"""``(spark, schema, table, split_column, lower, upper, partitions) -> DataFrame``."""
-
-
-@dataclass(frozen=True)
-class JdbcSource:
-    """Connection settings of a source database read with Spark's JDBC source."""
-
-    url: str
-    user: str | None = None
-    password: str | None = None
-    driver: str | None = None
-    fetch_size: int = 500
-    connect_timeout_s: int = 10
-    socket_timeout_s: int = 600
-
-    def _options(self) -> dict[str, str]:
-        opts = {"url": self.url, "fetchsize": str(self.fetch_size)}
-        if self.user is not None:
-            opts["user"] = self.user
-        if self.password is not None:
-            opts["password"] = self.password
-        if self.driver is not None:
-            opts["driver"] = self.driver
-        opts["connectTimeout"] = str(self.connect_timeout_s * 1000)
-        opts["socketTimeout"] = str(self.socket_timeout_s * 1000)
-        return opts
-
-    def bounds(self, spark: SparkSession, schema: str, table: str, column: str) -> tuple[int | None, int | None]:
-        """MIN and MAX of ``column``, computed by the source database."""
-        q = f"(SELECT MIN(`{column}`) AS lo, MAX(`{column}`) AS hi FROM `{schema}`.`{table}`) b"
-        row = spark.read.format("jdbc").options(**self._options()).option("dbtable", q).load().first()
-        return (None, None) if row is None else (row["lo"], row["hi"])
-
-    def read(
-        self,
-        spark: SparkSession,
-        schema: str,
-        table: str,
-        split_column: str | None,
-        lower: int | None,
-        upper: int | None,
-        partitions: int,
-    ) -> DataFrame:
-        """Read one table, as a parallel range read when a split column and bounds are given."""
-        reader = spark.read.format("jdbc").options(**self._options())
-        if split_column and lower is not None and upper is not None and partitions > 1:
-            reader = (
-                reader.option("partitionColumn", split_column)
-                .option("lowerBound", str(lower))
-                .option("upperBound", str(upper + 1))
-                .option("numPartitions", str(partitions))
-            )
-            # The JDBC source leaves the first and last ranges open; bound them to the chunk.
-            src = f"(SELECT * FROM `{schema}`.`{table}` WHERE `{split_column}` BETWEEN {lower} AND {upper}) t"
-            return reader.option("dbtable", src).load()
-        return reader.option("dbtable", f"`{schema}`.`{table}`").load()
-
-
-LOAD_RESULT = T.StructType(
-    [
-        T.StructField("table_schema", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("strategy", T.StringType()),
-        T.StructField("chunks_written", T.IntegerType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
-
-def load_snapshots(
-    spark: SparkSession,
-    plan: DataFrame,
-    source: JdbcSource,
-    target_root: str,
-) -> DataFrame:
-    """Copy every planned table into ``<target_root>/<schema>__<table>``.
-
-    DIRECT tables are read on one connection; PARTITIONED tables as one
-    range read over the split column's bounds; ROW_CHUNKED tables as
-    consecutive key-range chunks, each a range read appended to the target.
-    A failing table is recorded with its error and the rest continue.
-    Returns one result row per planned table.
-    """
-    results = []
-    for row in plan.select("table_schema", "table_name", "split_column", "strategy", "partitions", "chunks").toLocalIterator():
-        schema, table, split = row["table_schema"], row["table_name"], row["split_column"]
-        target = f"{target_root.rstrip('/')}/{schema}__{table}"
-        written = 0
-        try:
-            if row["strategy"] == "DIRECT" or not split:
-                source.read(spark, schema, table, None, None, None, 1).write.mode("overwrite").parquet(target)
-                written = 1
-            else:
-                lo, hi = source.bounds(spark, schema, table, split)
-                if lo is None:
-                    source.read(spark, schema, table, None, None, None, 1).write.mode("overwrite").parquet(target)
-                    written = 1
-                else:
-                    n = row["chunks"] if row["strategy"] == "ROW_CHUNKED" else 1
-                    for i, a, z in chunk_bounds(int(lo), int(hi), n):
-                        mode = "overwrite" if i == 0 else "append"
-                        df = source.read(spark, schema, table, split, a, z, row["partitions"])
-                        df.write.mode(mode).parquet(target)
-                        written += 1
-            results.append((schema, table, row["strategy"], written, "success", None))
-        except Exception as exc:  # one table's failure must not stop the others
-            results.append((schema, table, row["strategy"], written, "failed", str(exc)))
-    return spark.createDataFrame(results, LOAD_RESULT)

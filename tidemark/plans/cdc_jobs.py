@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import bronze as bronze_ops
 from tidemark.operators import cdc
 from tidemark.operators.routing import route_topics, split_topics, topic_names
-from tidemark.sources.lake import compact_table, materialize, read_table, run_folder, write_table
+from tidemark.sources.lake import materialize, read_table, run_folder, write_table
+from tidemark.sources.versions import VersionedTable, compact_table
 
 ACCOUNTS_TOPIC = "lake.core.accounts"
 ACCOUNTS_TARGET = "core_accounts"
@@ -153,13 +154,10 @@ def topic_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_raw_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the raw log partitioned by batch and topic, then rewrite it into fewer files."""
-    out = run_folder(spark, "compact")
-    landed = f"{out}/bronze"
-    raw = _bronze(spark, folder)
-    write_table(raw, landed, partition_by=["batch_id", "topic"])
-    compacted = compact_table(spark, landed, f"{out}/bronze_compacted", ["batch_id", "topic"], schema=raw.schema)
-    return compacted.select(*cdc.BRONZE_COLUMNS)
+    """Land the raw log partitioned by batch and topic, then replace it with fewer, larger files."""
+    table = VersionedTable(spark, f"{run_folder(spark, 'compact')}/bronze")
+    landed = table.replace(_bronze(spark, folder), partition_by=["batch_id", "topic"])
+    return compact_table(table, landed, ["batch_id", "topic"]).select(*cdc.BRONZE_COLUMNS)
 
 
 def field_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,10 @@ load strategies and a manifest, and audit the lake tables a load starts from.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import snapshot
-from tidemark.sources.lake import audit_tables, read_table
+from tidemark.operators import snapshot, table_copy
+from tidemark.sources.lake import audit_tables, read_table, run_folder, write_table
 
 # Lake tables checked before a load; the last one is expected to be missing.
 AUDITED_TABLES = ["accounts", "change_records", "job_runs", "topic_routes", "ledger_archive"]
@@ -66,3 +67,34 @@ def source_key_bounds(spark: SparkSession, folder: str) -> DataFrame:
 def table_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Existence and row count of the lake tables a load or export starts from."""
     return audit_tables(spark, folder, AUDITED_TABLES)
+
+
+def load_selector_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables that four kinds of selector take: all, one module, a list of tables, and none given."""
+    manifest = snapshot_manifest(spark, folder)
+    ends = manifest.agg(F.max("target_table").alias("last"), F.min("target_table").alias("first")).first()
+    selectors = {"everything": " ALL ", "module": " Tmp ", "list": " , ".join((name or "").upper() for name in ends), "unset": ""}
+    taken = [table_copy.select_tables(manifest, text).withColumn("selector", F.lit(name)) for name, text in selectors.items()]
+    every = taken[0]
+    for rows in taken[1:]:
+        every = every.unionByName(rows)
+    return every.select("selector", "source_schema", "source_table", "target_table")
+
+
+def snapshot_load(spark: SparkSession, folder: str, selector: str = "all", lake: str | None = None) -> DataFrame:
+    """Copy the selected tables of the source database, delivered as JSON records, into the lake.
+
+    ``lake`` is the folder of the copies; a table copied there before is replaced
+    once its new copy is complete.  Returns a row for each table with its outcome.
+    """
+    lake = lake or run_folder(spark, "snapshot_load")
+    tables, columns = _catalog(spark, folder)
+    wanted = table_copy.select_tables(snapshot.manifest(tables, columns), selector).select(
+        F.col("source_schema").alias("table_schema"), F.col("source_table").alias("table_name"), "target_table"
+    )
+    plan = snapshot.load_plan(tables, columns).join(wanted, ["table_schema", "table_name"])
+    # One folder per table, so that each copy opens only its own records.
+    rows, staged = read_table(spark, folder, "source_rows"), f"{run_folder(spark, 'source_records')}/records"
+    write_table(rows.hint("rebalance", "table_schema", "table_name"), staged, partition_by=["table_schema", "table_name"])
+    source = table_copy.RecordSource(spark.read.schema(rows.schema).parquet(staged), columns)
+    return table_copy.copy_tables(spark, plan, source, lake)

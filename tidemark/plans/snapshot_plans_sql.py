@@ -99,3 +99,14 @@ UNION ALL SELECT 'job_runs', true, (SELECT count(*) FROM job_runs)
 UNION ALL SELECT 'topic_routes', true, (SELECT count(*) FROM topic_routes)
 UNION ALL SELECT 'ledger_archive', false, NULL
 """
+
+LOAD_SELECTOR_PREVIEW = f"""
+WITH m AS ({SNAPSHOT_MANIFEST}),
+ends AS (SELECT lower(max(target_table)) AS last, lower(min(target_table)) AS first FROM m),
+s AS (SELECT unnest(['everything', 'module', 'list', 'unset']) AS selector)
+SELECT selector, source_schema, source_table, target_table
+FROM m, ends, s
+WHERE selector IN ('everything', 'unset')
+   OR selector = 'module' AND lower(module) = 'tmp'
+   OR selector = 'list' AND lower(target_table) IN (last, first)
+"""

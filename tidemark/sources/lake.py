@@ -1,4 +1,4 @@
-"""Lake tables: reading, writing, creating, compacting and auditing.
+"""Lake tables: reading, writing, creating and auditing.
 
 Tables are Parquet folders.  Jobs that need scratch space (checkpoints,
 intermediate state, written results) take it from the cluster's shared
@@ -79,28 +79,6 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def compact_table(
-    spark: SparkSession,
-    source_path: str,
-    target_path: str,
-    partition_by: list[str],
-    rows_per_file: int = 1_000_000,
-    schema: T.StructType | None = None,
-) -> DataFrame:
-    """Rewrite a partitioned table into fewer, larger files with the same rows.
-
-    The rewrite goes to ``target_path``; readers switch to it only after the
-    write has committed, so a failed compaction leaves the source intact.
-    Rows are rebalanced by the partition columns, so each table partition is
-    written by few tasks (hence few files) while skewed partitions still split.
-    Without a ``schema`` the partition columns get the types their values suggest.
-    """
-    df = spark.read.schema(schema).parquet(source_path) if schema else spark.read.parquet(source_path)
-    rebalanced = df.hint("rebalance", *partition_by)
-    write_table(rebalanced, target_path, partition_by=partition_by, max_records_per_file=rows_per_file)
-    return spark.read.schema(df.schema).parquet(target_path)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table exists at ``path``; any other failure to read it is raised."""
     try:
