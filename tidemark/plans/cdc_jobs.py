@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import bronze as bronze_ops
-from tidemark.operators import cdc
+from tidemark.operators import cdc, history
 from tidemark.operators.routing import route_topics, split_topics, topic_names
 from tidemark.sources.lake import materialize, read_table, run_folder, write_table
 from tidemark.sources.versions import VersionedTable, compact_table
@@ -51,6 +51,12 @@ def apply_accounts_by_event_order(spark: SparkSession, folder: str) -> DataFrame
     return cdc.apply_changes(read_table(spark, folder, "accounts"), log, ["id"], deletes_win=False)
 
 
+def account_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every account, with the time in which it was current."""
+    log = _bronze(spark, folder).where(F.col("topic") == ACCOUNTS_TOPIC)
+    return history.row_versions(read_table(spark, folder, "accounts"), log)
+
+
 def routed_topic_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Topic → target table for every routed topic of the raw log."""
     topics = topic_names(_bronze(spark, folder))

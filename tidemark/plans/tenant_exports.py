@@ -13,11 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import cdc, tenants
+from tidemark.operators import cdc, history, tenants
 from tidemark.sources.lake import materialize, read_table, run_folder, table_exists, write_table
+from tidemark.sources.versions import VersionedTable
 
 TENANT = "org-00017"
 ACCOUNTS_TOPIC = "lake.core.accounts"
+#: The landing batch up to which the tenant's accounts had been exported before deltas were sent.
+FIRST_EXPORTED_BATCH = 1781481600
 TEXT_COLUMNS = ["org_id", "name", "description"]
 
 EXPORT_TABLES = [
@@ -153,3 +156,18 @@ def version_ledger_update(spark: SparkSession, folder: str) -> DataFrame:
     at = dt.datetime(2026, 7, 1)
     ledger = tenants.ledger_update(previous, per_tenant.select("table_name", "org_id", "version"), at)
     return materialize(ledger, f"{run_folder(spark, 'version_ledger')}/ledger")
+
+
+def tenant_export_delta(spark: SparkSession, folder: str, deltas: str | None = None) -> DataFrame:
+    """The tenant's accounts that changed since the last export, as upserts and deletes.
+
+    ``deltas`` is the folder that a tenant's deltas share.  It keeps the newest delta
+    and the last batch it covers, from which the next one goes on.
+    """
+    table = VersionedTable(spark, deltas or f"{run_folder(spark, 'tenant_delta')}/accounts")
+    latest = table.latest()
+    log = read_table(spark, folder, "change_records").where(F.col("topic") == ACCOUNTS_TOPIC)
+    since = latest["note"] if latest else FIRST_EXPORTED_BATCH
+    upto = log.agg(F.max("batch_id")).first()[0] or since
+    changes = history.slice_changes(read_table(spark, folder, "accounts"), log.where(F.col("batch_id") <= upto), since, lambda row: row["org_id"] == TENANT)
+    return table.replace(changes, note=max(since, upto))
