@@ -199,12 +199,14 @@ def tenant_schema(tenant: str) -> str:
 
 
 def slice_table(table: ExportTable, read: Callable[[str], DataFrame], tenant: str) -> DataFrame:
-    """The tenant's slice of one configured table; an unknown strategy is an error."""
+    """The tenant's slice of one configured table; an unknown strategy, or a mapping without the tenant's keys, is an error."""
     if table.strategy == "tenant_column":
         return by_tenant_column(read(table.table_name), table.tenant_column, tenant)
     if table.strategy == "mapping":
         if not table.mapping_table or not table.topic:
             raise ValueError(f"{table.table_name}: mapping export needs a mapping table and a topic")
+        if tenant_keys(read(table.mapping_table), tenant, table.key, table.tenant_column).isEmpty():
+            raise ValueError(f"{table.table_name}: {table.mapping_table} has no keys of {tenant}")
         return by_mapping(read(table.table_name), read(table.mapping_table), tenant, table.topic, table.key, table.tenant_column)
     if table.strategy == "shared":
         return shared(read(table.table_name), tenant, table.tenant_column)

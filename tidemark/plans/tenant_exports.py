@@ -9,14 +9,18 @@ under a fresh run folder of the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import cdc, history, tenants
+from tidemark.operators import cdc, history, table_copy, tenants
+from tidemark.sources import warehouse
 from tidemark.sources.lake import materialize, read_table, run_folder, table_exists, write_table
 from tidemark.sources.versions import VersionedTable
 
+log = logging.getLogger(__name__)
+
 TENANT = "org-00017"
 ACCOUNTS_TOPIC = "lake.core.accounts"
 #: The landing batch up to which the tenant's accounts had been exported before deltas were sent.
@@ -99,6 +103,16 @@ def _leak_checks(spark: SparkSession, folder: str, dest: str, written: set[str])
     return checks
 
 
+def _record_versions(spark: SparkSession, ledger: str, exported: DataFrame) -> None:
+    """Append the versions that are new or have changed to the ledger at ``ledger``."""
+    if table_exists(spark, ledger):
+        known = tenants.current_ledger(spark.read.parquet(ledger))
+    else:
+        known = spark.createDataFrame([], tenants.LEDGER_SCHEMA)
+    entries = tenants.ledger_update(known, exported, dt.datetime.now(dt.UTC).replace(tzinfo=None))
+    write_table(entries.where(F.col("action") != "unchanged").drop("action"), ledger, mode="append")
+
+
 def tenant_export(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
     """Export the tenant's slice of every configured table, check for leaks and record versions.
 
@@ -117,13 +131,7 @@ def tenant_export(spark: SparkSession, folder: str, ledger: str | None = None) -
     )
     written = {r["table_name"] for r in summary.where(F.col("status") == "success").select("table_name").collect()}
     tenants.assert_no_leaks(_leak_checks(spark, folder, dest, written))
-    ledger = ledger or f"{dest}/_version_ledger"
-    if table_exists(spark, ledger):
-        known = tenants.current_ledger(spark.read.parquet(ledger))
-    else:
-        known = spark.createDataFrame([], tenants.LEDGER_SCHEMA)
-    entries = tenants.ledger_update(known, exported, dt.datetime.now(dt.UTC).replace(tzinfo=None))
-    write_table(entries.where(F.col("action") != "unchanged").drop("action"), ledger, mode="append")
+    _record_versions(spark, ledger or f"{dest}/_version_ledger", exported)
     return summary.select("table_name", "dest_table", "strategy", "rows", "status")
 
 
@@ -171,3 +179,35 @@ def tenant_export_delta(spark: SparkSession, folder: str, deltas: str | None = N
     upto = log.agg(F.max("batch_id")).first()[0] or since
     changes = history.slice_changes(read_table(spark, folder, "accounts"), log.where(F.col("batch_id") <= upto), since, lambda row: row["org_id"] == TENANT)
     return table.replace(changes, note=max(since, upto))
+
+
+def tenant_export_warehouse(spark: SparkSession, folder: str, schema: str, ledger: str | None = None, selector: str = "all") -> DataFrame:
+    """Load the tenant's slices into the warehouse tables of ``schema``, and count them there.
+
+    Existing tables are emptied and loaded, missing ones created.  A slice is written
+    to shared storage first; if that fails, the table keeps its old rows and the
+    others go on.  ``selector`` takes tables as a snapshot load's does.
+    """
+    stage = run_folder(spark, "tenant_warehouse")
+    tables = [t for t in EXPORT_TABLES if table_copy.takes(selector, t.table_name.partition("_")[0], t.table_name)]
+    if not tables:
+        raise ValueError("the selector takes no table")
+    report, versions = [], []
+    for table in tables:
+        name = table.table_name.upper()
+        target, created, before, status = f"{schema}.{name}", False, None, "success"
+        try:
+            version = _table_version(spark, folder, table.table_name)
+            rows = materialize(tenants.slice_table(table, lambda source: read_table(spark, folder, source), TENANT), f"{stage}/{name}")
+            loaded = warehouse.reload_table(rows, target)
+            created, before = loaded.created, loaded.rows_before
+            versions.append((table.table_name, TENANT, version))
+        except Exception:  # one table's failure must not stop the others
+            log.exception("%s was not exported", name)
+            status = "failed"
+        after, foreign = 0, 0
+        if spark.catalog.tableExists(target):
+            after, foreign = spark.table(target).agg(F.count(F.lit(1)), F.count_if(~F.col(table.tenant_column).eqNullSafe(TENANT))).first()
+        report.append((name, created, after if before is None else before, after, foreign, status))
+    _record_versions(spark, ledger or f"{stage}/_version_ledger", spark.createDataFrame(versions, "table_name string, org_id string, version bigint"))
+    return spark.createDataFrame(report, "dest_table string, created boolean, rows_before bigint, rows_after bigint, foreign_rows bigint, status string")

@@ -1,12 +1,13 @@
-"""Exports to a warehouse reached over JDBC.
+"""Exports to a warehouse that is attached to the session as a catalog.
 
-Both writers use Spark's JDBC sink, which writes each DataFrame partition on
-its own connection, so an export's parallelism follows the slice's
-partitioning; ``num_partitions`` caps the connections the warehouse sees.
+Any catalog works: the session's own, or a remote database through Spark's JDBC
+catalog.  Table names may carry the catalog's and schema's name.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,24 +20,34 @@ def stringify_complex(df: DataFrame) -> DataFrame:
     return df.select(*[F.to_json(f.name).alias(f.name) if isinstance(f.dataType, _COMPLEX) else F.col(f.name) for f in df.schema.fields])
 
 
-def _writer(df: DataFrame, url: str, table: str, options: dict[str, str] | None, num_partitions: int | None):
-    w = df.write.format("jdbc").option("url", url).option("dbtable", table)
-    if num_partitions:
-        w = w.option("numPartitions", str(num_partitions))
-    for k, v in (options or {}).items():
-        w = w.option(k, v)
-    return w
+@dataclass(frozen=True)
+class Loaded:
+    """What a load did to a warehouse table."""
+
+    created: bool
+    rows_before: int
+
 
+def reload_table(df: DataFrame, table: str) -> Loaded:
+    """Make ``df`` the rows of ``table``: an existing one keeps its definition, a missing one is created.
 
-def export_truncate_load(
-    df: DataFrame, url: str, table: str, options: dict[str, str] | None = None, num_partitions: int | None = None
-) -> None:
-    """Create ``table`` from the frame's schema when missing, else truncate it, then load the rows."""
-    _writer(df, url, table, options, num_partitions).option("truncate", "true").mode("overwrite").save()
+    Columns are matched by name; an existing table that lacks one of them, or has
+    more, is an error and keeps its rows.  ``df`` must not read ``table``, and should
+    be stored before, so that nothing but the load itself can fail once the table is
+    emptied.  Repeating a load changes no row.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        df.write.saveAsTable(table)
+        return Loaded(True, 0)
+    target = spark.table(table)
+    if sorted(map(str.lower, target.columns)) != sorted(map(str.lower, df.columns)):
+        raise ValueError(f"{table} has columns {target.columns}, the rows have {df.columns}")
+    rows = target.count()
+    df.select(*target.columns).write.insertInto(table, overwrite=True)
+    return Loaded(False, rows)
 
 
-def export_replace(
-    df: DataFrame, url: str, table: str, options: dict[str, str] | None = None, num_partitions: int | None = None
-) -> None:
-    """Replace ``table`` with the frame, complex columns turned into JSON text first."""
-    _writer(stringify_complex(df), url, table, options, num_partitions).mode("overwrite").save()
+def replace_table(df: DataFrame, table: str) -> None:
+    """Define ``table`` anew from ``df``, with complex columns turned into JSON text."""
+    stringify_complex(df).write.mode("overwrite").saveAsTable(table)
