@@ -21,6 +21,8 @@ CASES = [
     (cdc_jobs.change_batch_metrics, sql.CDC_BATCH_METRICS),
     (cdc_jobs.hot_keys, sql.KEY_CHANGE_TOPK),
     (cdc_jobs.compact_raw_log, sql.COMPACT_BRONZE),
+    (cdc_jobs.landing_delay_daily, sql.LANDING_DELAY_DAILY),
+    (cdc_jobs.topic_subscriptions, sql.TOPIC_SUBSCRIPTIONS),
 ]
 
 

@@ -8,7 +8,7 @@ ever sorts a whole partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,31 +133,40 @@ def key_change_topk(
     )
 
 
-def approx_distinct_keys_daily(
-    bronze: DataFrame,
-    key: str = "id",
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-    schema: T.StructType = ACCOUNTS_SCHEMA,
-) -> DataFrame:
-    """Approximate distinct keys per topic and UTC day.
+def key_sketches_daily(bronze: DataFrame, key: str = "id", log_size: int = 14, schema: T.StructType = ACCOUNTS_SCHEMA) -> DataFrame:
+    """A theta sketch of the distinct keys changed per topic and UTC day, as ``topic, day, keys``.
 
-    Large groups use HyperLogLog++ (``approx_count_distinct``); groups whose
-    estimate is under ``exact_below`` are recounted exactly over their own rows
-    only, so small counts are exact and big ones stay cheap.
+    Sketches can be stored and merged, so a day's count, or any period's, needs the
+    log only once.  They are exact up to 2 ** ``log_size`` keys and about 0.8 % off
+    beyond.
     """
-    changes = unwrap_envelope(bronze, schema).select(
-        "topic", utc_date("ts").alias("day"), decode_integral(F.col("payload")[key]).alias(key)
-    ).where(F.col(key).isNotNull())
-    approx = changes.groupBy("topic", "day").agg(F.approx_count_distinct(key, rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < exact_below).select("topic", "day")
-    exact = (
-        changes.join(small, ["topic", "day"], "left_semi")
-        .groupBy("topic", "day")
-        .agg(F.count_distinct(key).alias("_exact"))
-    )
-    return approx.join(exact, ["topic", "day"], "left").select(
-        "topic", "day", F.coalesce("_exact", "_approx").cast("double").alias("approx_keys")
+    changes = unwrap_envelope(bronze, schema).select("topic", utc_date("ts").alias("day"), decode_integral(F.col("payload")[key]).alias(key))
+    return changes.where(F.col(key).isNotNull()).groupBy("topic", "day").agg(F.theta_sketch_agg(key, log_size).alias("keys"))
+
+
+def distinct_keys(sketches: DataFrame, by: list[str], log_size: int = 14) -> DataFrame:
+    """The number of distinct keys per ``by``, from merged sketches."""
+    return sketches.groupBy(*by).agg(F.theta_sketch_estimate(F.theta_union_agg("keys", log_size)).cast("double").alias("approx_keys"))
+
+
+def landing_delays_daily(bronze: DataFrame) -> DataFrame:
+    """How long each topic's messages waited to be landed, per UTC day of their time.
+
+    Every message counts once, with the run that landed it first.  Delays are
+    counted before they are ranked, so a busy topic's day is ranked by its
+    different delays, not by its messages.
+    """
+    landed = bronze.groupBy(*MESSAGE_ID).agg(F.min("batch_id").alias("batch_id"), F.min_by("timestamp", "batch_id").alias("ts"))
+    seconds = F.floor((F.col("batch_id") * 1_000_000 - F.unix_micros("ts")) / 1_000_000)
+    counts = landed.groupBy("topic", utc_date("ts").alias("day"), seconds.alias("seconds")).agg(F.count(F.lit(1)).alias("n"))
+    of_day = Window.partitionBy("topic", "day")
+    ranked = counts.select("*", F.sum("n").over(of_day.orderBy("seconds")).alias("upto"), F.sum("n").over(of_day).alias("messages"))
+
+    def at_share(percent: int) -> Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("messages") * percent, F.col("seconds")))
+
+    return ranked.groupBy("topic", "day").agg(
+        F.max("messages").alias("messages"), at_share(50).alias("p50_seconds"), at_share(95).alias("p95_seconds"), F.max("seconds").alias("max_seconds")
     )
 
 

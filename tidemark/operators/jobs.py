@@ -55,7 +55,8 @@ class AlertRules:
     Names containing a ``slow_cadence_markers`` entry get ``slow_stale_after_hours``
     instead.  Names containing an ``excluded_name_markers`` entry, and entities
     whose ``dag`` tag equals one of ``excluded_dags`` (case-sensitive) or whose
-    id is in ``excluded_ids``, never alert.  Only periods that ended within ``lookback_days`` count.
+    trimmed id is in ``excluded_ids``, never alert.  Only periods that ended within
+    ``lookback_days`` count, and with ``include_open`` those that have not ended.
     """
 
     lookback_days: int = 90
@@ -64,6 +65,7 @@ class AlertRules:
     slow_cadence_markers: tuple[str, ...] = ("recon", "org_aggregated_data")
     excluded_name_markers: tuple[str, ...] = ("historical",)
     excluded_dags: tuple[str, ...] = ("backfill",)
+    include_open: bool = False
     excluded_ids: tuple[str, ...] = ()
 
 
@@ -324,7 +326,7 @@ def _classify(latest: DataFrame, kind: EntityKind, as_of: Column, rules: AlertRu
     slow = contains_any(rules.slow_cadence_markers)
     excluded = contains_any(rules.excluded_name_markers) | F.coalesce(
         F.col("tags")["dag"].isin(list(rules.excluded_dags)), F.lit(False)
-    ) | F.coalesce(F.col("entity_id").isin(list(rules.excluded_ids)), F.lit(False))
+    ) | F.coalesce(F.trim("entity_id").isin(list(rules.excluded_ids)), F.lit(False))
     classified = latest.withColumn("alert_reason", reason)
     keep = (
         F.col("alert_reason").isNotNull()
@@ -341,11 +343,16 @@ def health_alerts(
     as_of: dt.datetime,
     rules: AlertRules = AlertRules(),
 ) -> DataFrame:
-    """Live entities whose latest recent run period failed or ended too long ago."""
+    """Live entities whose latest recent run period failed or ended too long ago.
+
+    With ``rules.include_open``, a run that has not ended can be the latest; it
+    alerts only if it has failed.
+    """
     at = _ts(as_of)
     defs = live_definitions(history, kind)
+    seen = F.col("period_end_time") >= at - F.expr(f"INTERVAL {rules.lookback_days} DAYS")
     recent = timeline.where(
-        F.col("period_end_time") >= at - F.expr(f"INTERVAL {rules.lookback_days} DAYS")
+        (seen | F.col("period_end_time").isNull()) if rules.include_open else seen
     ).withColumnRenamed(kind.id_col, "entity_id")
     latest = _latest_periods(recent, kind, ["workspace_id", "entity_id"])
     joined = latest.join(defs, ["workspace_id", "entity_id"])
@@ -456,6 +463,27 @@ def alert_notices(alerts: DataFrame) -> DataFrame:
     )
 
 
+def notice_lines(alerts: DataFrame) -> DataFrame:
+    """The alerts of each workspace as numbered lines, in the order in which its notice lists them."""
+    own = Window.partitionBy("workspace_id")
+    in_order = own.orderBy("alert_reason", "job_name", "job_id", "entity_type")
+    minute = lambda time: F.concat(F.substring(format_utc(time), 1, 16), F.lit(" UTC"))
+    return alerts.select(
+        "workspace_id", F.row_number().over(in_order).cast("bigint").alias("line"), F.count(F.lit(1)).over(own).alias("alerts"),
+        "entity_type", "job_name", "job_id", "alert_reason", "result_state",
+        minute("start_time").alias("started"), F.coalesce(minute("end_time"), F.lit("Still running / never ran")).alias("ended"),
+    )
+
+
+def notices_of_lines(lines: DataFrame) -> DataFrame:
+    """One notice (``workspace_id, subject, body``) per workspace with ``lines``."""
+    text = F.concat_ws(" | ", "alert_reason", F.coalesce("job_name", F.lit("(unnamed)")), "entity_type", "job_id", F.coalesce("result_state", F.lit("-")), "started", "ended")
+    body = F.array_join(F.array_sort(F.collect_list(F.struct("line", text.alias("text"))))["text"], "\n")
+    return lines.groupBy("workspace_id").agg(F.max("alerts").alias("alerts"), body.alias("body")).select(
+        "workspace_id", F.format_string("Job health: %d alerts in workspace %s", "alerts", "workspace_id").alias("subject"), "body"
+    )
+
+
 def send_notices(notices: DataFrame, send) -> None:
     """Call ``send(workspace_id, subject, body)`` once per notice, on the executors."""
 

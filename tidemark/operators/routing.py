@@ -9,6 +9,10 @@ from tidemark.functions.topics import parse_topic, topic_part
 
 UNKNOWN_TARGET = "unknown"
 
+#: The connector that publishes each source schema; any other schema has the default one.
+CONNECTORS = {"entity-registry": "ereg", "ledgerx": "lgx"}
+DEFAULT_CONNECTOR = "lake"
+
 
 def effective_routes(routes: DataFrame) -> DataFrame:
     """One route per (schema_name, table_name): the row with the highest config_order.
@@ -43,9 +47,7 @@ def split_topics(topics: DataFrame) -> DataFrame:
 def route_topics(topics: DataFrame, routes: DataFrame, keep_unknown: bool = True) -> DataFrame:
     """Label topics with their target table, or ``unknown`` when no route applies.
 
-    The routes are configuration-sized, so they are broadcast to the topic
-    side after a row count confirms it; with ``keep_unknown=False`` unrouted
-    topics are dropped instead.
+    With ``keep_unknown=False`` unrouted topics are dropped instead.
     """
     eff = effective_routes(routes)
     keyed = topics.select(
@@ -61,3 +63,29 @@ def route_topics(topics: DataFrame, routes: DataFrame, keep_unknown: bool = True
     return joined.select(
         "topic", F.coalesce(eff["target_table"], F.lit(UNKNOWN_TARGET)).alias("target_table")
     )
+
+
+def subscriptions(routes: DataFrame, log: DataFrame) -> DataFrame:
+    """Every topic that a route gives or that has landed, with its target table and messages.
+
+    ``status`` is ``active`` for a routed topic with messages, ``silent`` for one
+    without, and ``unrouted`` for a landed topic that no route gives.  A route
+    without a schema or table name is an error.
+    """
+    nameless = F.coalesce(F.trim("schema_name"), F.lit("")) == ""
+    nameless = nameless | (F.coalesce(F.trim("table_name"), F.lit("")) == "")
+    if bad := routes.where(nameless).head(1):
+        raise ValueError(f"a route needs a schema and a table name: {bad[0].asDict()}")
+    connector = F.lit(DEFAULT_CONNECTOR)
+    for schema, name in CONNECTORS.items():
+        connector = F.when(F.col("schema_name") == schema, name).otherwise(connector)
+    target = F.concat_ws("_", "target_table_prefix", "table_name")
+    wanted = (
+        routes.groupBy(F.concat_ws(".", connector, "schema_name", "table_name").alias("topic"))
+        .agg(F.max(F.struct("config_order", target.alias("target_table")))["target_table"].alias("target_table"), F.lit(True).alias("subscribe"))
+    )
+    landed = log.select("topic", "partition", "offset").distinct().groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
+    status = F.when(F.col("subscribe").isNull(), "unrouted").when(F.col("messages").isNull(), "silent").otherwise("active")
+    return wanted.join(landed, "topic", "full_outer").select(
+        "topic", F.coalesce("subscribe", F.lit(False)).alias("subscribe"), "target_table", F.coalesce("messages", F.lit(0)).alias("messages"), status.alias("status")
+    )

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import bronze as bronze_ops
-from tidemark.operators import cdc, history
-from tidemark.operators.routing import route_topics, split_topics, topic_names
+from tidemark.operators import audit, cdc, history
+from tidemark.operators.routing import route_topics, split_topics, subscriptions, topic_names
 from tidemark.sources.lake import materialize, read_table, run_folder, write_table
 from tidemark.sources.versions import VersionedTable, compact_table
 
@@ -135,7 +135,23 @@ def hot_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_keys_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct changed keys per topic and UTC day."""
-    return bronze_ops.approx_distinct_keys_daily(_bronze(spark, folder))
+    sketches = materialize(bronze_ops.key_sketches_daily(_bronze(spark, folder)), f"{run_folder(spark, 'key_sketches')}/daily")
+    return bronze_ops.distinct_keys(sketches, ["topic", "day"])
+
+
+def landing_delay_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and UTC day: messages and how long they waited to be landed."""
+    return bronze_ops.landing_delays_daily(_bronze(spark, folder))
+
+
+def topic_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """The topics that the routes subscribe to, and the landed topics without a route."""
+    return subscriptions(read_table(spark, folder, "topic_routes"), _bronze(spark, folder))
+
+
+def change_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields that each landed update changed, with its description before and after."""
+    return audit.changed_fields(_bronze(spark, folder))
 
 
 def landed_watermarks(spark: SparkSession, folder: str) -> DataFrame:

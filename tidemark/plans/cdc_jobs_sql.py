@@ -103,3 +103,31 @@ EXACT_DISTINCT_KEYS_DAILY = f"""
 WITH i AS ({_PARSED.replace('SELECT topic, partition, "offset", batch_id, op,', 'SELECT topic, partition, "offset", batch_id, op, CAST(timestamp AS DATE) AS day,')})
 SELECT topic, day, count(DISTINCT id) AS exact_keys FROM i WHERE id IS NOT NULL GROUP BY ALL
 """
+
+LANDING_DELAY_DAILY = """
+WITH m AS (
+  SELECT topic, min(batch_id) AS batch_id, arg_min(timestamp, batch_id) AS ts FROM change_records GROUP BY topic, partition, "offset"
+), d AS (
+  SELECT topic, CAST(ts AS DATE) AS day, CAST(floor((batch_id * 1000000 - epoch_us(ts)) / 1000000.0) AS BIGINT) AS seconds FROM m
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, day ORDER BY seconds) AS rank, count(*) OVER (PARTITION BY topic, day) AS n FROM d
+)
+SELECT topic, day, max(n) AS messages, max(seconds) FILTER (WHERE rank = (n + 1) // 2) AS p50_seconds,
+       max(seconds) FILTER (WHERE rank = (95 * n + 99) // 100) AS p95_seconds, max(seconds) AS max_seconds
+FROM r GROUP BY topic, day
+"""
+
+TOPIC_SUBSCRIPTIONS = """
+WITH r AS (
+  SELECT CASE schema_name WHEN 'entity-registry' THEN 'ereg' WHEN 'ledgerx' THEN 'lgx' ELSE 'lake' END || '.' || schema_name || '.' || table_name AS topic,
+         config_order, target_table_prefix || '_' || table_name AS target_table
+  FROM topic_routes
+), w AS (
+  SELECT topic, target_table FROM r QUALIFY row_number() OVER (PARTITION BY topic ORDER BY config_order DESC, target_table DESC) = 1
+), m AS (
+  SELECT topic, count(*) AS messages FROM (SELECT DISTINCT topic, partition, "offset" FROM change_records) GROUP BY topic
+)
+SELECT topic, w.topic IS NOT NULL AS subscribe, target_table, coalesce(messages, 0) AS messages,
+       CASE WHEN w.topic IS NULL THEN 'unrouted' WHEN messages IS NULL THEN 'silent' ELSE 'active' END AS status
+FROM w FULL JOIN m USING (topic)
+"""

@@ -10,7 +10,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import jobs
 from tidemark.sources.lake import materialize, read_table, run_folder
@@ -56,9 +57,22 @@ def alert_digest(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.alert_digest(health_alerts(spark, folder))
 
 
-def alert_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """One notice per workspace with alerts, lines ordered by reason then job name."""
-    return jobs.alert_notices(health_alerts(spark, folder))
+def alert_notices(
+    spark: SparkSession, folder: str, excluded: Callable[[Column], Column] = lambda job_id: job_id.endswith("7"), send: Callable[[str, str, str], None] | None = None
+) -> DataFrame:
+    """The numbered lines of each workspace's notice; runs still open count, ``excluded`` ids don't.
+
+    With ``send``, each workspace that has lines gets one notice through
+    ``send(workspace_id, subject, body)``.
+    """
+    jh, jr, fh, fu = _tables(spark, folder)
+    rules = jobs.AlertRules(include_open=True)
+    alerts = jobs.health_alerts(jh, jr, jobs.JOB, CHECK_TIME, rules).unionByName(jobs.health_alerts(fh, fu, jobs.PIPELINE, CHECK_TIME, rules))
+    lines = jobs.notice_lines(alerts.where(~excluded(F.trim("job_id"))))
+    if send:
+        lines = materialize(lines, f"{run_folder(spark, 'notices')}/lines")
+        jobs.send_notices(jobs.notices_of_lines(lines), send)
+    return lines
 
 
 def alert_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,9 +82,10 @@ def alert_report(spark: SparkSession, folder: str) -> DataFrame:
     # An empty alert list gives a header-less empty report.
     has_rows = bool(text.take(1))
     # Outer spaces are part of a name, and quoted empty text isn't a missing value.
-    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": r"\N"}
-    text.write.mode("overwrite").options(header=has_rows, **exact).csv(out)
-    return spark.read.schema(text.schema).options(header=True, multiLine=True, **exact).csv(out)
+    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    text.write.mode("overwrite").options(header=has_rows, nullValue="", **exact).csv(out)
+    # An unquoted empty field is NULL whatever stands for it; any other marker keeps quoted empty text.
+    return spark.read.schema(text.schema).options(header=True, multiLine=True, nullValue=r"\N", **exact).csv(out)
 
 
 def run_durations(spark: SparkSession, folder: str) -> DataFrame:
