@@ -27,9 +27,9 @@ def vocabulary() -> str:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """Learn from the labelled documents outside the held-out fold."""
+    documents = read_table(spark, folder, "documents").where(fold(F.col("doc_id"), 5) != 0)
     marks = read_table(spark, folder, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    docs = read_table(spark, folder, "documents").select("doc_id", "text").where(fold(F.col("doc_id"), 5) != 0)
-    return toxicity.fit_toxicity(docs.join(marks, "doc_id"))
+    return toxicity.fit_toxicity(documents.select("doc_id", "text"), marks.join(documents.select("doc_id").distinct(), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

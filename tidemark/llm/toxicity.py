@@ -11,6 +11,7 @@ function of its windows' log odds.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -28,6 +29,14 @@ SPAN = 24
 COMMON_WORDS, TOXIC_WORDS = 1000, 400
 #: A telling word is in this share of the toxic documents at least.
 COMMON_SHARE = 0.01
+#: How many words may pass for telling by chance, over all words tried.
+CHANCE_WORDS = 0.1
+#: Bytes of a word's start that are learned as telling, so that its inflections count together.
+STEM = 7
+#: What is left of the weight of a toxic text with each telling word found in it.
+KEPT_WEIGHT = 0.9
+#: Longer texts, in bytes, teach nothing, so that the learned sample fits the driver.
+LONGEST_LEARNED = 100_000
 PUNCTUATION = b".,;:!?|\"'()[]{}<>*#$%&-_"
 
 
@@ -82,6 +91,41 @@ def _plain(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().translate(None, PUNCTUATION).split()
 
 
+def telling_words(ordinary: list[set[bytes]], toxic: list[set[bytes]]) -> list[bytes]:
+    """The words that mark toxic texts, the strongest first.
+
+    A word counts if chance would hardly split it so unevenly between the two kinds
+    of text, given how many words were tried.  Each word taken lowers the weight of
+    the texts that have it.  So words that only a group of near copies shares stop
+    counting after one or two, while real marks go on turning up in other texts.
+    """
+    texts_of: dict[bytes, list[int]] = {}
+    for i, words in enumerate(toxic):
+        for word in words:
+            texts_of.setdefault(word, []).append(i)
+    others = Counter(word for words in ordinary for word in words if word in texts_of)
+    share, least = len(toxic) / (len(toxic) + len(ordinary)), math.log(max(1, len(texts_of)) / CHANCE_WORDS)
+
+    def surprise(n: float, other: int) -> float:
+        """The log odds against ``n`` toxic and ``other`` ordinary texts by chance."""
+        if n <= share * (n + other):
+            return 0.0
+        return n * math.log(n / (n + other) / share) + (other * math.log(other / (n + other) / (1 - share)) if other else 0.0)
+
+    weights = np.ones(len(toxic))
+    left = {word: np.array(texts) for word, texts in texts_of.items() if len(texts) >= COMMON_SHARE * len(toxic) and surprise(len(texts), others[word]) > least}
+    taken: list[bytes] = []
+    while left and len(taken) < TOXIC_WORDS:
+        strength = {word: surprise(float(weights[texts].sum()), others[word]) for word, texts in left.items()}
+        best = max(strength, key=lambda word: (strength[word], word))
+        if strength[best] <= least:
+            break
+        taken.append(best)
+        weights[left[best]] *= KEPT_WEIGHT
+        left = {word: texts for word, texts in left.items() if word != best and strength[word] > least}
+    return taken
+
+
 def train(texts: list[bytes | None], toxic: list[bool]) -> ToxicityModel:
     """Fit a model: two thirds of the texts train the dictionaries, the rest calibrates.
 
@@ -89,28 +133,13 @@ def train(texts: list[bytes | None], toxic: list[bool]) -> ToxicityModel:
     """
     if not any(toxic) or all(toxic):
         return ToxicityModel(b" " * 8, b" " * 8, np.zeros(2 * SPAN + 1), (-30.0, 0.0, 0.0))
-    used, size = (Counter(), Counter()), [0, 0]
+    used: tuple[list[set[bytes]], list[set[bytes]]] = ([], [])
     for i, (text, label) in enumerate(zip(texts, toxic)):
         if i % 3:
-            used[label].update({w for w in _plain(text) if len(w) > 3})
-            size[label] += 1
-    common = [w for w, _ in sorted(used[0].items(), key=lambda x: (-x[1], x[0]))[:COMMON_WORDS]]
-    lift = {}
-    for word, n in used[1].items():
-        other = used[0][word]
-        least = (n - math.sqrt(n)) / max(1, size[1])
-        most = (other + math.sqrt(other) + 1) / max(1, size[0])
-        if n >= max(5, COMMON_SHARE * size[1]) and least > 4 * most:
-            lift[word] = n * math.log(least / most)
-    # A word that many copies of one passage share stands behind one and the same word; a telling one doesn't.
-    behind: dict[bytes, set[bytes]] = {word: set() for word in lift}
-    for text, label in zip(texts, toxic):
-        words = _plain(text) if label else []
-        for before, word in zip(words, words[1:]):
-            if word in behind:
-                behind[word].add(before)
-    lift = {w: n for w, n in lift.items() if len(behind[w]) >= max(5, COMMON_SHARE * size[1])}
-    telling = sorted(lift, key=lambda w: (-lift[w], w))[:TOXIC_WORDS]
+            used[label].append({w for w in _plain(text) if len(w) > 3})
+    frequent = Counter(word for words in used[0] for word in words)
+    common = [w for w, _ in sorted(frequent.items(), key=lambda x: (-x[1], x[0]))[:COMMON_WORDS]]
+    telling = telling_words(*([{word[:STEM] for word in words} for words in kind] for kind in used)) if all(used) else []
     shared = b" ".join(reversed(common))
     model = ToxicityModel(b" %b " % shared, b" %b %b " % (b" ".join(reversed(telling)), shared), np.zeros(2 * SPAN + 1))
     held = [i for i in range(len(texts)) if i % 3 == 0]
@@ -131,17 +160,25 @@ def train(texts: list[bytes | None], toxic: list[bool]) -> ToxicityModel:
     return model
 
 
-def fit_toxicity(labelled: DataFrame, per_class: int = 4000) -> ToxicityModel:
-    """Train on ``labelled`` (``text``, ``toxic`` 0 or 1).
+def choose_documents(labels: DataFrame, per_class: int = 4000) -> DataFrame:
+    """At most ``per_class`` documents of each label from ``labels`` (``doc_id, toxic``), by the hash of their id."""
+    picked = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for label in (0, 1)]
+    return picked[0].unionByName(picked[1])
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> ToxicityModel:
+    """Train on the texts of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic`` 0 or 1) marks.
 
-    At most ``per_class`` texts of each label are used, chosen by the texts'
-    hashes.  Rows without a label are ignored.
+    At most ``per_class`` documents of each label are used.  They are chosen by their
+    ids alone, so no other text is moved.  Rows without a label, and texts of more
+    than ``LONGEST_LEARNED`` bytes, are ignored.
     """
-    rows = []
-    for label in (0, 1):
-        some = labelled.where(F.col("toxic") == label).select(F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("at"))
-        rows += [(r["at"], bytes(r["text"] or b""), bool(label)) for r in some.orderBy("at").limit(per_class).collect()]
-    rows.sort()
+    chosen = F.broadcast(choose_documents(labels, per_class))  # two classes of few ids
+    short = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= LONGEST_LEARNED)
+    some = short.join(chosen, "doc_id").select("doc_id", F.col("text").cast("binary").alias("text"), "toxic").dropDuplicates(["doc_id"])
+    rows = sorted((r["doc_id"], bytes(r["text"] or b""), r["toxic"] == 1) for r in some.collect())
+    # Every third text calibrates; ids may follow some order, their hashes don't.
+    rows.sort(key=lambda row: hashlib.sha256(str(row[0]).encode()).digest())
     return train([text for _, text, _ in rows], [label for _, _, label in rows])
 
 
