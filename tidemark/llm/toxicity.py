@@ -143,8 +143,10 @@ def train(texts: list[bytes | None], toxic: list[bool]) -> ToxicityModel:
     shared = b" ".join(reversed(common))
     model = ToxicityModel(b" %b " % shared, b" %b %b " % (b" ".join(reversed(telling)), shared), np.zeros(2 * SPAN + 1))
     held = [i for i in range(len(texts)) if i % 3 == 0]
-    counts = np.array(list(model.saved([texts[i] for i in held]))).reshape(-1, 2 * SPAN + 1)
-    labels = np.array([toxic[i] for i in held], float)
+    # Empty texts are ordinary; some among the others keep very short ones from being rated by chance.
+    empty = 1 + len(held) // 10
+    counts = np.array(list(model.saved([texts[i] for i in held] + [b""] * empty))).reshape(-1, 2 * SPAN + 1)
+    labels = np.array([toxic[i] for i in held] + [False] * empty, float)
     if not 0 < labels.sum() < len(labels):
         return model
     of_toxic, of_ordinary = counts[labels == 1].sum(0) + 0.5, counts[labels == 0].sum(0) + 0.5
