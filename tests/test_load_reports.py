@@ -22,3 +22,15 @@ CASES = [
 def test_matches_sql(spark, request, which, job, query):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, query)
+
+
+def test_the_launcher_starts_each_load_once(spark, sf001):
+    started = []
+
+    def start(row):
+        started.append(tuple(row))
+        if len(started) == 1:
+            raise OSError("scheduler busy")  # made up for the test
+
+    plan = load_reports.control_launch(spark, sf001, start)
+    assert started and sorted(map(str, started)) == sorted(str(tuple(r)) for r in plan.collect())

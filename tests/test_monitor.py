@@ -173,3 +173,10 @@ def test_poll_split_over_micro_batches_is_applied_whole(spark, smallest, tmp_pat
     query.awaitTermination()
     labelled = monitor.labelled_polls(polls, route_topics(topic_names(polls), routes))
     assert _as_dict(current()) == _as_dict(monitor.replay(labelled, state))
+
+
+def test_a_replay_goes_on_in_its_run_folder(spark, sf001, tmp_path, monkeypatch):
+    run = str(tmp_path / "run")
+    first = _as_dict(monitoring.monitor_replay(spark, sf001, run))
+    monkeypatch.setattr(monitoring.monitor, "replay", None)  # nothing is left to replay
+    assert _as_dict(monitoring.monitor_replay(spark, sf001, run)) == first

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import bronze as bronze_ops
 from tidemark.operators import audit, cdc, history
-from tidemark.operators.routing import route_topics, split_topics, subscriptions, topic_names
+from tidemark.operators.routing import effective_routes, route_topics, split_topics, subscriptions, topic_names
 from tidemark.sources.lake import materialize, read_table, run_folder, write_table
 from tidemark.sources.versions import VersionedTable, compact_table
 
@@ -72,11 +72,7 @@ def apply_routed_targets(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = run_folder(spark, "apply_routed")
     routes = routed_topic_targets(spark, folder)
-    all_targets = (
-        read_table(spark, folder, "topic_routes")
-        .select(F.concat_ws("_", "target_table_prefix", "table_name").alias("target_table"))
-        .distinct()
-    )
+    all_targets = effective_routes(read_table(spark, folder, "topic_routes")).select("target_table").distinct()
     base = read_table(spark, folder, "accounts").select(
         F.lit(ACCOUNTS_TARGET).alias("target_table"), *cdc.ACCOUNTS_SCHEMA.fieldNames()
     )

@@ -7,11 +7,19 @@ jobs use the last recorded day (2026-06-30) and the following midnight.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tidemark.operators import loads
-from tidemark.sources.lake import read_table
+from tidemark.sources.lake import materialize, read_table, run_folder
+
+log = logging.getLogger(__name__)
+
+#: Loads that the launcher has running at the same time.
+STARTED_AT_ONCE = 10
 
 CHECK_TIME = dt.datetime(2026, 7, 1)
 REPORT_DAY = dt.date(2026, 6, 30)
@@ -43,6 +51,23 @@ def load_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return loads.freshness(_log(spark, folder), CHECK_TIME)
 
 
-def control_launch(spark: SparkSession, folder: str) -> DataFrame:
-    """Loads and maintenance runs that the launcher starts on the report day."""
-    return loads.launch_plan(read_table(spark, folder, "load_control"), _log(spark, folder), REPORT_DAY)
+def control_launch(spark: SparkSession, folder: str, start: Callable[[Row], None] | None = None) -> DataFrame:
+    """Loads and maintenance runs that the launcher starts on the report day.
+
+    With ``start``, each of them is started by ``start(row)``, several at a time.  One
+    that can't be started is logged and doesn't keep back the others.
+    """
+    plan = loads.launch_plan(read_table(spark, folder, "load_control"), _log(spark, folder), REPORT_DAY)
+    if not start:
+        return plan
+    plan = materialize(plan, f"{run_folder(spark, 'launch')}/plan")
+
+    def launch(row: Row) -> None:
+        try:
+            start(row)
+        except Exception:  # one load's failure must not stop the others
+            log.exception("%s %s was not started", row["job_type"], row["table_name"])
+
+    with ThreadPoolExecutor(STARTED_AT_ONCE) as pool:
+        list(pool.map(launch, plan.toLocalIterator()))
+    return plan

@@ -2,8 +2,8 @@
 
 The replays start from the saved monitor state and apply the recorded offset
 polls.  They run in chunks of polls; after each chunk the state is written
-to the run's folder on shared storage, so a stopped replay resumes after the
-last written chunk instead of starting over.
+to the run's folder on shared storage.  A replay that is called again with the
+same ``run`` folder goes on after the last written chunk.
 """
 
 from __future__ import annotations
@@ -72,15 +72,15 @@ def monitor_step(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(new_state, f"{run_folder(spark, 'monitor_step')}/ingestion_state")
 
 
-def monitor_replay(spark: SparkSession, folder: str) -> DataFrame:
+def monitor_replay(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Final monitor state after every poll; a partition missed by a poll restarts as new."""
-    store = f"{run_folder(spark, 'monitor_replay')}/state"
+    store = f"{run or run_folder(spark, 'monitor_replay')}/state"
     return replay_resumable(spark, _polls(spark, folder), _state(spark, folder), store)
 
 
-def monitor_replay_keep_missing(spark: SparkSession, folder: str) -> DataFrame:
+def monitor_replay_keep_missing(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Final monitor state after every poll; a missed partition keeps its state."""
-    store = f"{run_folder(spark, 'monitor_replay_keep')}/state"
+    store = f"{run or run_folder(spark, 'monitor_replay_keep')}/state"
     return replay_resumable(spark, _polls(spark, folder), _state(spark, folder), store, keep_missing=True)
 
 
