@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import broadcast_within
+from tidemark.sources.lake import materialize, run_folder
 
-#: A sketch of so many rows is sent to every executor: at 24 bytes a row, under 10 MB.
+#: A sketch, or a list of candidates, of so many rows is sent to every executor: at 24
+#: bytes a row, under 10 MB.  The documents' texts then stay where they are.
 SKETCH_ROWS_SENT = 400_000
 
 
@@ -64,11 +66,12 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, thresho
         .join(broadcast_within(sketch, SKETCH_ROWS_SENT), "hash")
         .select("doc_id", "item_id").distinct()
     )
+    candidates = materialize(candidates, run_folder(docs.sparkSession, "leak-candidates"))
     wanted = items.select("item_id", shingle_texts(F.col("words"), shingle).alias("of_item"))
     found = F.size(F.array_intersect("of_item", "of_doc"))
     return (
-        candidates.join(wanted, "item_id")
-        .join(docs, "doc_id")
+        docs.join(broadcast_within(candidates, SKETCH_ROWS_SENT), "doc_id")
+        .join(wanted, "item_id")
         .select("doc_id", "item_id", "of_item", plain_words(F.col("text")).alias("words"))
         .select("doc_id", "item_id", "of_item", shingle_texts(F.col("words"), shingle).alias("of_doc"))
         .select("doc_id", "item_id", F.size("of_item").alias("shingles"), found.alias("found"))
@@ -80,4 +83,6 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, thresho
 
 def without_benchmark_items(docs: DataFrame, items: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` without the documents that contain an item; rows without an id stay."""
-    return docs.join(contained_items(docs, items, shingle, threshold).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = contained_items(docs, items, shingle, threshold).select("doc_id").distinct()
+    leaks = materialize(leaks, run_folder(docs.sparkSession, "leaks"))
+    return docs.join(broadcast_within(leaks, SKETCH_ROWS_SENT), "doc_id", "left_anti").select(docs.columns)
