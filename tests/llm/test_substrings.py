@@ -49,6 +49,21 @@ def test_report_matches_brute_force(spark, monkeypatch, most_stretches):
     assert [got[i] for i in range(len(texts))] == brute_force(texts, 200)
 
 
+def test_crowded_passage_matches_brute_force(spark, monkeypatch):
+    """One passage in many texts, cut at different places and followed by different words."""
+    monkeypatch.setattr(substrings, "BLOCK_STRETCHES", 5)
+    rng = random.Random(3)
+
+    def word() -> str:
+        return "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8)))
+
+    passage = " ".join(word() for _ in range(120))
+    texts = [f"{word()} {word()} {passage[rng.randint(0, 60):rng.randint(250, len(passage))]} {word()} {word()} {word()}" for _ in range(80)]
+    docs = spark.createDataFrame([(i, t, "extra", 1) for i, t in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: tuple(r)[1:] for r in substrings.repeat_report(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force(texts, 200)
+
+
 def test_cut_keeps_rows_and_columns(spark):
     passage = "one two three four five six seven eight nine ten " * 6
     rows = [(1, f"start {passage}", "x", 1), (2, f"{passage} end", None, None), (None, None, "y", 2), (3, "short", "z", 3)]

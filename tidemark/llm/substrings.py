@@ -14,14 +14,18 @@ but only a little text needs one:
    stretches then shows which strings they share.
 
 An anchor with very many different stretches isn't gathered in one task.  Its
-strings are counted by hash instead.
+stretches are cut into pieces of neighbouring strings, each at a fixed distance
+from the anchor, and regrouped by the core that all strings of a piece contain.
+Equal strings lie in pieces with equal cores, so no match is lost.  Most pieces
+then stand alone or have only copies; the others go to suffix arrays in small
+groups, or are cut again where a group is still too large.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,12 +36,15 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.storage import broadcast_within
 from tidemark.llm.suffixes import repeated_starts
-from tidemark.sources.lake import materialize, run_folder
+from tidemark.sources.lake import materialize, remove_folder, run_folder
 
 #: Bytes of an anchor: a power of two, less than any ``length``.
 GRAM = 32
 #: Text gathered for one suffix array, and the most stretches of one anchor in it.
 BLOCK_BYTES, BLOCK_STRETCHES = 1 << 18, 2000
+#: Strings in a piece of a crowded anchor's stretch, from cut to cut.  Pieces of one
+#: string are equal to their core, so the last cut leaves no group undecided.
+PIECE_STRINGS = (32, 6, 1)
 
 
 def document_key(doc_id: Column, text: Column) -> Column:
@@ -105,21 +112,21 @@ SHARED = "anchor long, stretch long, shared array<struct<from:int,strings:int>>"
 SHARED_TYPE = pa.list_(pa.struct([("from", pa.int32()), ("strings", pa.int32())]))
 
 
-def _shared_by_suffix_array(stretches: DataFrame, length: int) -> DataFrame:
-    """Which strings of each stretch (``anchor, stretch, text``) another stretch has too."""
+def _shared_by_suffix_array(pieces: DataFrame, length: int) -> DataFrame:
+    """Which strings of each piece (``block, anchor, stretch, from, text``) another piece of its block has too."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block: list[tuple[int, int, bytes]] = []
+        block: list[tuple[int, int, int, int, bytes]] = []
 
         def solve() -> pa.RecordBatch:
-            text = np.frombuffer(b"".join(t for _, _, t in block), np.uint8)
-            ends = np.cumsum([len(t) for _, _, t in block])
+            text = np.frombuffer(b"".join(row[-1] for row in block), np.uint8)
+            ends = np.cumsum([len(row[-1]) for row in block])
             candidates = np.ones(len(text), bool)
             for end in ends.tolist():
                 candidates[end - length + 1 : end] = False
             repeated = repeated_starts(text, candidates, length)
             runs = [_runs(part) for part in np.split(repeated, ends[:-1])]
-            rows = [(a, s, r) for (a, s, _), r in zip(block, runs) if r]
+            rows = [(a, s, [{**run, "from": run["from"] + at} for run in r]) for (_, a, s, at, _), r in zip(block, runs) if r]
             block.clear()
             anchor, stretch, shared = zip(*rows) if rows else ((), (), ())
             return pa.RecordBatch.from_arrays(
@@ -133,31 +140,62 @@ def _shared_by_suffix_array(stretches: DataFrame, length: int) -> DataFrame:
                     yield solve()
                     size = 0
                 block.append(row)
-                size += len(row[2])
+                size += len(row[-1])
         if block:
             yield solve()
 
-    return stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, SHARED)
+    return pieces.repartition("block").sortWithinPartitions("block").mapInArrow(search, SHARED)
 
 
-def _shared_by_hash(stretches: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with too many stretches for one task, by counting each string's hash."""
+def pieces_of(anchor: int, text: bytes, strings: int, length: int) -> Iterator[tuple[int, int, int]]:
+    """Cut a stretch, or a piece of one, into pieces of up to ``strings`` strings.
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Gives the first string, the end of the last one, and a hash of the core.
+    Cuts are counted from the anchor, so equal strings of two stretches lie in
+    pieces with equal cores even where the stretches begin at different places.
+    """
+    at = int(np.argmax(gram_hashes(np.frombuffer(text, np.uint8)).view(np.int64) == anchor))
+    last = len(text) - length
+    for k in range((at - last) // strings, at // strings + 1):
+        core = at - k * strings  # where the piece's last string starts, unless the stretch ends before
+        first = core - strings + 1
+        yield max(first, 0), min(core, last) + length, xxhash.xxh3_64_intdigest(text[core : first + length], seed=k)
+
+
+def _cut(pieces: DataFrame, strings: int, length: int) -> DataFrame:
+    """``pieces`` (``anchor, stretch, from, text``) cut smaller, each with its ``block`` and a hash of its ``content``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for anchor, stretch, text in zip(*(column.to_pylist() for column in batch.columns)):
-                n = len(text) - length + 1
-                hashes = [xxhash.xxh3_64_intdigest(text[i : i + length]) for i in range(n)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([anchor] * n, pa.int64()), pa.array([stretch] * n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(np.array(hashes, np.uint64).view(np.int64))],
-                    names=["anchor", "stretch", "from", "hash"],
-                )
-
-    each = stretches.mapInArrow(strings, "anchor long, stretch long, from int, hash long")
-    repeated = each.groupBy("anchor", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return each.join(repeated, ["anchor", "hash"]).groupBy("anchor", "stretch").agg(
-        F.collect_list(F.struct("from", F.lit(1).alias("strings"))).alias("shared")
-    )
+            rows = [
+                (anchor, stretch, start + a, block, xxhash.xxh3_64_intdigest(text[a:b]), text[a:b])
+                for anchor, stretch, start, text in zip(*(column.to_pylist() for column in batch.columns))
+                for a, b, block in pieces_of(anchor, text, strings, length)
+            ]
+            anchor, stretch, start, block, content, text = zip(*rows) if rows else ((),) * 6
+            hashes = [pa.array(np.array(column, np.uint64).view(np.int64)) for column in (block, content)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor, pa.int64()), pa.array(stretch, pa.int64()), pa.array(start, pa.int32()), *hashes, pa.array(text, pa.binary())],
+                names=["anchor", "stretch", "from", "block", "content", "text"],
+            )
+
+    return pieces.select("anchor", "stretch", "from", "text").mapInArrow(cut, "anchor long, stretch long, from int, block long, content long, text binary")
+
+
+def _shared_strings(texts: DataFrame, length: int, store: str) -> DataFrame:
+    """Which strings of each stretch (``anchor, stretch, hot, text``) another stretch has too."""
+    columns = ["block", "anchor", "stretch", "from", "text"]
+    texts = texts.select(F.col("anchor").alias("block"), "anchor", "stretch", F.lit(0).alias("from"), "text", "hot")
+    small, crowded, whole = texts.where("not hot").select(columns), texts.where("hot"), []
+    for strings in PIECE_STRINGS:
+        pieces = materialize(_cut(crowded, strings, length), f"{store}/cut-{strings}")
+        blocks = pieces.groupBy("block").agg(F.count(F.lit(1)).alias("n"), (F.min("content") == F.max("content")).alias("alike")).where("n > 1")
+        met = materialize(pieces.join(blocks, "block").select(*columns, "n", "alike"), f"{store}/met-{strings}")
+        run = F.struct("from", (F.length("text") - (length - 1)).alias("strings"))
+        whole.append(met.where("alike").select("anchor", "stretch", F.array(run).alias("shared")))
+        small = small.unionByName(met.where(~F.col("alike") & (F.col("n") <= BLOCK_STRETCHES)).select(columns))
+        crowded = met.where(~F.col("alike") & (F.col("n") > BLOCK_STRETCHES))
+    return reduce(DataFrame.unionByName, whole, _shared_by_suffix_array(small, length))
 
 
 def _fetch(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -177,7 +215,8 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     the ``starts`` (``from``, ``strings``) is a run of positions from which
     ``length`` bytes are repeated.  Documents without one are left out.
     """
-    store = run_folder(docs.sparkSession, f"passages-{uuid.uuid4().hex[:8]}")
+    spark = docs.sparkSession
+    store, result = run_folder(spark, "passages"), run_folder(spark, "repeated-starts")
     docs = docs.select(document_key(F.col("doc_id"), F.col("text")).alias("doc"), F.col("text").cast("binary").alias("text"))
     found = materialize(_anchor_table(docs, length), f"{store}/anchors")
     repeated = (
@@ -185,6 +224,7 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         .where("n > 1").select("anchor", "alike")
     )
     rows = materialize(found.join(repeated, "anchor"), f"{store}/repeated")
+    remove_folder(spark, f"{store}/anchors")
     mixed = rows.where("not alike")
     stretches = mixed.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "start", "strings")).alias("at"))
     stretches = materialize(stretches, f"{store}/stretches")
@@ -192,15 +232,16 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     crowded = crowded.select("anchor", F.lit(True).alias("hot"))
     wanted = stretches.join(broadcast_within(crowded, 100_000), "anchor", "left").select("anchor", "stretch", "at", F.coalesce("hot", F.lit(False)).alias("hot"))
     text = materialize(_fetch(docs, wanted, length), f"{store}/texts")
-    few, many = (text.where(F.col("hot") == hot).select("anchor", "stretch", "text") for hot in (False, True))
-    shared = _shared_by_suffix_array(few, length).unionByName(_shared_by_hash(many, length))
+    shared = _shared_strings(text, length, store)
     whole = F.array(F.struct(F.lit(0).alias("from"), F.col("at.strings").alias("strings")))
     twice = stretches.where("n > 1").select("anchor", "stretch", whole.alias("shared"))
     part = mixed.join(shared.unionByName(twice), ["anchor", "stretch"]).select("doc", "start", F.explode("shared").alias("s"))
     runs = rows.where("alike").select("doc", F.struct(F.col("start").alias("from"), "strings").alias("run")).unionByName(
         part.select("doc", F.struct((F.col("start") + F.col("s.from")).alias("from"), F.col("s.strings").alias("strings")).alias("run"))
     )
-    return runs.groupBy("doc").agg(F.collect_set("run").alias("starts"))
+    starts = materialize(runs.groupBy("doc").agg(F.collect_set("run").alias("starts")), result)
+    remove_folder(spark, store)
+    return starts
 
 
 def with_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
