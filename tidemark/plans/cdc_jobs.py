@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import bronze as bronze_ops
-from tidemark.operators import audit, cdc, history
+from tidemark.operators import audit, cdc, chains, evolution, history, replay
 from tidemark.operators.routing import effective_routes, route_topics, split_topics, subscriptions, topic_names
 from tidemark.sources.lake import materialize, read_table, run_folder, write_table
 from tidemark.sources.versions import VersionedTable, compact_table
@@ -20,6 +20,8 @@ from tidemark.sources.versions import VersionedTable, compact_table
 ACCOUNTS_TOPIC = "lake.core.accounts"
 ACCOUNTS_TARGET = "core_accounts"
 SLICE_BATCH_ID = 1781092800
+#: Route of the retired accounts table, whose messages land without one: schema, table, target prefix.
+ARCHIVE_ROUTE = ("legacy", "old_accounts", "archive")
 
 
 def _bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +103,35 @@ def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
     return side.select("topic", "partition", "offset", "batch_id", "reason")
 
 
+def _routed_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows of every routed target before its changes: only accounts has any."""
+    return read_table(spark, folder, "accounts").select(F.lit(ACCOUNTS_TARGET).alias("target_table"), *cdc.ACCOUNTS_SCHEMA.fieldNames())
+
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair quarantined messages, write the corrected tables, and report each message's outcome.
+
+    Messages that can't be repaired are written to a quarantine of their own.
+    """
+    out, routes = run_folder(spark, "quarantine_replay"), read_table(spark, folder, "topic_routes")
+    messages = replay.repair_messages(_bronze(spark, folder), routes, replay.with_route(routes, *ARCHIVE_ROUTE))
+    messages = materialize(messages, f"{out}/messages")
+    write_table(replay.replayed_tables(_routed_base(spark, folder), messages), f"{out}/targets", partition_by=["target_table"])
+    write_table(messages.where("remaining IS NOT NULL").select(*cdc.BRONZE_COLUMNS[:5], F.col("ts").alias("timestamp"), "batch_id", "remaining"), f"{out}/quarantine")
+    return materialize(replay.replay_outcomes(messages), f"{out}/outcomes")
+
+
+def target_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every routed target table after its changes, with the fields that the source has begun to send."""
+    widened = evolution.apply_with_new_fields(_routed_base(spark, folder), _bronze(spark, folder), routed_topic_targets(spark, folder))
+    return materialize(widened, f"{run_folder(spark, 'schema_evolution')}/targets")
+
+
+def change_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes whose before-image doesn't match the change before: signs of lost or reordered messages."""
+    return chains.chain_breaks(_bronze(spark, folder))
+
+
 def replay_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Messages landed more than once, with copy and batch counts."""
     return bronze_ops.replay_audit(_bronze(spark, folder))
