@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import cdc, history, table_copy, tenants
-from tidemark.sources import warehouse
+from tidemark.operators import cdc, delivery, history, table_copy, tenants
+from tidemark.sources import files, warehouse
 from tidemark.sources.lake import materialize, read_table, run_folder, table_exists, write_table
 from tidemark.sources.versions import VersionedTable
 
@@ -87,6 +88,21 @@ def clean_account_text(spark: SparkSession, folder: str) -> DataFrame:
     return tenants.strip_control_characters(read_table(spark, folder, "accounts"), TEXT_COLUMNS)
 
 
+def tenant_file_delivery(spark: SparkSession, folder: str, master_key: bytes | None = None) -> DataFrame:
+    """Every tenant's accounts, delivered as files encrypted for that tenant, as the tenants read them back.
+
+    The files' names, sizes and times are listed in a table beside the drop folder.
+    Without a ``master_key`` from a secret store, a new one serves this run alone.
+    """
+    out = run_folder(spark, "file_delivery")
+    accounts = read_table(spark, folder, "accounts").withColumn("recipient", F.col("org_id")).where("recipient IS NOT NULL")
+    rows = tenants.strip_control_characters(accounts, TEXT_COLUMNS)
+    keys = delivery.recipient_keys(rows.select("recipient").distinct(), master_key or secrets.token_bytes(32))
+    delivery.deliver(rows, keys, f"{out}/drop")
+    write_table(files.file_inventory(spark, f"{out}/drop", "*.txt"), f"{out}/delivered")
+    return delivery.open_delivery(spark, f"{out}/drop", keys, cdc.ACCOUNTS_SCHEMA)
+
+
 def _leak_checks(spark: SparkSession, folder: str, dest: str, written: set[str]) -> DataFrame:
     """Leak counts of every ``written`` table that holds tenants' own rows."""
     schema = tenants.tenant_schema(TENANT)
