@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,8 +91,8 @@ def _plain(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().translate(None, PUNCTUATION).split()
 
 
-def telling_words(ordinary: list[set[bytes]], toxic: list[set[bytes]]) -> list[bytes]:
-    """The words that mark toxic texts, the strongest first.
+def telling_words(ordinary: list[tuple[bytes, ...]], toxic: list[tuple[bytes, ...]]) -> list[bytes]:
+    """The words that mark toxic texts, the strongest first, from each text's distinct words.
 
     A word counts if chance would hardly split it so unevenly between the two kinds
     of text, given how many words were tried.  Each word taken lowers the weight of
@@ -133,13 +133,18 @@ def train(texts: list[bytes | None], toxic: list[bool]) -> ToxicityModel:
     """
     if not any(toxic) or all(toxic):
         return ToxicityModel(b" " * 8, b" " * 8, np.zeros(2 * SPAN + 1), (-30.0, 0.0, 0.0))
-    used: tuple[list[set[bytes]], list[set[bytes]]] = ([], [])
+    known: dict[bytes, bytes] = {}  # one object for each word, however many texts have it
+
+    def distinct(words: Iterable[bytes]) -> tuple[bytes, ...]:
+        return tuple(known.setdefault(word, word) for word in set(words))
+
+    used: tuple[list[tuple[bytes, ...]], list[tuple[bytes, ...]]] = ([], [])
     for i, (text, label) in enumerate(zip(texts, toxic)):
         if i % 3:
-            used[label].append({w for w in _plain(text) if len(w) > 3})
+            used[label].append(distinct(w for w in _plain(text) if len(w) > 3))
     frequent = Counter(word for words in used[0] for word in words)
     common = [w for w, _ in sorted(frequent.items(), key=lambda x: (-x[1], x[0]))[:COMMON_WORDS]]
-    telling = telling_words(*([{word[:STEM] for word in words} for words in kind] for kind in used)) if all(used) else []
+    telling = telling_words(*([distinct(word[:STEM] for word in words) for words in kind] for kind in used)) if all(used) else []
     shared = b" ".join(reversed(common))
     model = ToxicityModel(b" %b " % shared, b" %b %b " % (b" ".join(reversed(telling)), shared), np.zeros(2 * SPAN + 1))
     held = [i for i in range(len(texts)) if i % 3 == 0]
