@@ -27,6 +27,16 @@ def test_inventory_and_ingest(spark, tmp_path):
     assert rows == {"a.csv": b"x,y\n1,2\n", "b.csv": b"z"}
 
 
+def test_large_files_are_ingested_in_pieces(spark, tmp_path):
+    contents = {"large": os.urandom(2 * files.PIECE_BYTES + 5), "full": os.urandom(files.PIECE_BYTES)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    rows = files.ingest_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert max(len(r["content"]) for r in rows) == files.PIECE_BYTES
+    for name, content in contents.items():
+        assert b"".join(r["content"] for r in rows if r["path"].endswith(name)) == content
+
+
 def test_round_trip_and_tamper_detection(spark):
     df = spark.createDataFrame([(1, "hello"), (2, ""), (3, None), (4, "zürich 東京")], "id bigint, t string")
     enc = crypto.encrypt_columns(df, ["t"], KEY)
