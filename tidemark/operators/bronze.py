@@ -21,6 +21,7 @@ from tidemark.functions.decode import (
     utc_date,
 )
 from tidemark.operators.cdc import ACCOUNTS_SCHEMA, MESSAGE_ID, envelope_schema, unwrap_envelope
+from tidemark.operators.routing import join_routes
 
 # Offsets per block when walking a broker partition in offset order.
 OFFSET_BLOCK = 1 << 16
@@ -244,7 +245,7 @@ def quarantine(bronze: DataFrame, routed_topics: DataFrame, key: str = "id", sch
     op = env["op"]
     payload = F.when(op == "d", env["before"]).otherwise(env["after"])
     routed = routed_topics.select("topic", F.lit(True).alias("_routed"))
-    rows = bronze.where(F.col("value").isNotNull()).join(routed, "topic", "left")
+    rows = join_routes(bronze.where(F.col("value").isNotNull()), routed, "left")
     reason = (
         F.when(op.isNull(), F.lit("unparseable"))
         .when(decode_integral(payload[key]).isNull(), F.lit("null_key"))
