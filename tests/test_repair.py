@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import chains, cdc, evolution, replay
+from tidemark.operators import bronze, chains, cdc, evolution, replay
 from tidemark.plans import cdc_jobs
 from tidemark.sources.lake import read_table
 
@@ -79,3 +80,26 @@ def test_new_fields_come_from_the_change_that_set_the_row(spark):
     base = spark.createDataFrame([("core_accounts", 9, *[None] * 7)], "target_table string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cdc.ACCOUNTS_SCHEMA))
     got = {r["id"]: r["new_fields"] for r in evolution.apply_with_new_fields(base, spark.createDataFrame(rows, LOG), routes).collect()}
     assert got == {1: {"Name": None, "tags": '{"a":1.5}'}, 2: {"Name": "text", "tags": None}, 3: {}, 9: {"Name": None, "tags": None}}
+
+
+def test_messages_are_not_dealt_out_by_topic(spark, smallest):
+    log, routes = read_table(spark, smallest, "change_records"), cdc_jobs.routed_topic_targets(spark, smallest)
+    table = read_table(spark, smallest, "topic_routes")
+    targets = cdc_jobs._routed_base(spark, smallest)
+    messages = replay.repair_messages(log, table, replay.with_route(table, *cdc_jobs.ARCHIVE_ROUTE))
+    results = {
+        "apply": cdc.apply_routed(targets, log, routes),
+        "quarantine": bronze.quarantine(log, routes),
+        "repair": messages,
+        "outcomes": replay.replay_outcomes(messages),
+        "new fields": evolution.apply_with_new_fields(targets, log, routes),
+    }
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name, result in results.items():
+            plan = result._jdf.queryExecution().executedPlan().toString()
+            joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+            assert not [line for line in joins if re.search(r"\[(topic|target_table)#\d+\]", line)], name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
