@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import personal
@@ -62,6 +63,15 @@ def test_numbers_side_by_side_are_found(spark):
     assert all(got[i] == ("", "") for i in range(1501, 1505))
 
 
+def test_trees_learn_from_every_span(spark):
+    """Right spans that differ from wrong ones only after the first 4000 by hash."""
+    spans = spark.range(12_000).select(F.col("id").alias("row"), F.lit(0).alias("kind"), F.col("id").alias("start"), (F.col("id") % 2).cast("double").alias("label"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("row", "kind", "start")))
+    differs = F.when((F.col("label") == 1) & (place > 4000), 1.0).otherwise(0.0)
+    fitted = personal.fit_trees(spans.withColumn("features", F.array(differs)))
+    assert fitted and list(fitted[1]) == [0]
+
+
 def test_redacted_text(spark):
     docs = spark.createDataFrame([(1, "écris à a.b@c.de, merci", "x", 7), (2, None, "x", 7)], SCHEMA)
     found = personal.find_personal_data(docs).drop("base")
