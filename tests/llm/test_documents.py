@@ -128,3 +128,19 @@ def test_toxicity_of_held_out_texts(spark):
 @pytest.mark.parametrize("operator", [simhash.near_duplicate_groups, simhash.keep_one_per_group])
 def test_empty_tables(spark, operator):
     assert operator(frame(spark, [])).count() == 0
+
+
+def test_a_word_before_a_full_stop_or_comma_is_encoded_once(monkeypatch):
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    plain, encoded = tokenizer.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, words, **options):
+            encoded.extend(words)
+            return plain.encode_batch_fast(words, **options)
+
+    monkeypatch.setattr(tokenizer, "tokenizer", Recorder())
+    texts = ["Tree. tree, tree it's. x1. 1, ... ., \u00e9. e\u0301, <|endoftext|>.", "tree. Other,"]
+    for text, ids in zip(texts, tokenizer.ids([text.encode() for text in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1]
+    assert [word for word in encoded if "tree" in word] == ["tree"] and "other," not in encoded
