@@ -43,6 +43,44 @@ def test_every_selected_table_arrives_complete(spark, request, tmp_path, which):
         assert got == Counter(tuple(sorted((c, text_of(w.get(c))) for c in copied.columns)) for w in wanted)
 
 
+def test_tables_are_copied_together_and_only_a_broken_one_alone(spark, tmp_path, monkeypatch):
+    # A source database made up for the test; a record of the table "broken" doesn't fit its type.
+    kinds = {"id": ("bigint", "bigint(20) unsigned"), "born": ("date", "date"), "seen": ("datetime", "datetime"), "at": ("timestamp", "timestamp"), "body": ("blob", "blob"), "n": ("int", "int")}
+    early = {"born": "0001-01-01", "seen": "1000-01-01 00:00:00", "at": "1500-01-01 00:00:00", "body": "YWJj\nZGVm", "n": -1}
+    records = {
+        "small": [{"id": 2**64 - 1, **early}, {"id": 1}],
+        "large": [{"id": 2**63 + i * 10**12, "n": i} for i in range(100)],
+        "empty": [],
+        "broken": [{"id": 1, "n": 1}, {"id": 2, "n": "many"}],
+    }
+    spark.createDataFrame(
+        [("s", name, "BASE TABLE", 10, (2000 if name == "large" else 1) << 20, 0) for name in records],
+        "table_schema string, table_name string, table_type string, table_rows bigint, data_length bigint, index_length bigint",
+    ).write.parquet(f"{tmp_path}/source_tables.parquet")
+    spark.createDataFrame(
+        [("s", name, column, i, *kind, "NO" if column == "id" else "YES", "PRI" if column == "id" else "") for name in records for i, (column, kind) in enumerate(kinds.items())],
+        "table_schema string, table_name string, column_name string, ordinal_position int, data_type string, column_type string, is_nullable string, column_key string",
+    ).write.parquet(f"{tmp_path}/source_columns.parquet")
+    spark.createDataFrame(
+        [("s", name, json.dumps(row)) for name, rows in records.items() for row in rows], "table_schema string, table_name string, record string"
+    ).write.parquet(f"{tmp_path}/source_rows.parquet")
+    alone, copy_table = [], table_copy.copy_table
+    monkeypatch.setattr(table_copy, "copy_table", lambda spark, table, *rest: alone.append(table["table_name"]) or copy_table(spark, table, *rest))
+
+    for version in (1, 2):
+        results = {r["table_name"]: r for r in snapshot_plans.snapshot_load(spark, str(tmp_path), lake=f"{tmp_path}/lake").collect()}
+        assert alone == ["broken"] * version
+        assert results["broken"]["status"] == "failed" and "many" in results["broken"]["error"]
+        assert {name: (r["ranges"], r["rows"]) for name, r in results.items() if r["status"] == "success"} == {"small": (0, 2), "large": (16, 100), "empty": (0, 0)}
+        assert VersionedTable(spark, f"{tmp_path}/lake/s/_historical_small").latest()["version"] == version
+    copies = {name: VersionedTable(spark, f"{tmp_path}/lake/s/_historical_{name}").read() for name in ("small", "large", "empty")}
+    assert {tuple(copy.dtypes) for copy in copies.values()} == {(("id", "decimal(20,0)"), ("born", "date"), ("seen", "timestamp_ntz"), ("at", "timestamp"), ("body", "binary"), ("n", "int"))}
+    text = copies["small"].orderBy(F.desc("id")).select(*(F.col(c).cast("string") for c in ("id", "born", "seen", "at", "body", "n"))).collect()
+    assert [tuple(row) for row in text] == [(str(2**64 - 1), "0001-01-01", "1000-01-01 00:00:00", "1500-01-01 00:00:00", "abcdef", "-1"), ("1", *[None] * 5)]
+    assert sorted((int(r["id"]), r["n"]) for r in copies["large"].collect()) == [(2**63 + i * 10**12, i) for i in range(100)]
+    assert copies["empty"].count() == 0
+
+
 def test_ranges_follow_skewed_keys_and_cover_all(spark):
     keys = [*range(3000), *(2**60 + i * 10**12 for i in range(1000)), -5]
     rows = spark.createDataFrame([("s", "t", json.dumps({"id": k})) for k in keys], "table_schema string, table_name string, record string")

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import snapshot, table_copy
-from tidemark.sources.lake import audit_tables, read_table, run_folder, write_table
+from tidemark.operators import record_copy, snapshot, table_copy
+from tidemark.sources.lake import audit_tables, read_table, run_folder
 
 # Lake tables checked before a load; the last one is expected to be missing.
 AUDITED_TABLES = ["accounts", "change_records", "job_runs", "topic_routes", "ledger_archive"]
@@ -93,8 +93,4 @@ def snapshot_load(spark: SparkSession, folder: str, selector: str = "all", lake:
         F.col("source_schema").alias("table_schema"), F.col("source_table").alias("table_name"), "target_table"
     )
     plan = snapshot.load_plan(tables, columns).join(wanted, ["table_schema", "table_name"])
-    # One folder per table, so that each copy opens only its own records.
-    rows, staged = read_table(spark, folder, "source_rows"), f"{run_folder(spark, 'source_records')}/records"
-    write_table(rows.hint("rebalance", "table_schema", "table_name"), staged, partition_by=["table_schema", "table_name"])
-    source = table_copy.RecordSource(spark.read.schema(rows.schema).parquet(staged), columns)
-    return table_copy.copy_tables(spark, plan, source, lake)
+    return record_copy.copy_records(spark, plan, read_table(spark, folder, "source_rows"), columns, lake)
